@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from actimetry.plans import bikeshare as b
+from actimetry.sinks.locations import fresh_location
 from actimetry.sources.tables import BIKE_STATIONS, BIKE_TRIPS, STATION_STATUS, read_table
 
 
@@ -89,6 +90,10 @@ def weekday_trip_hours(spark: SparkSession, folder: str) -> DataFrame:
     return b.weekday_trip_hours(_trips(spark, folder))
 
 
+def weekday_trip_hours_export(spark: SparkSession, folder: str) -> DataFrame:
+    return b.export_weekday_trip_hours(_trips(spark, folder), fresh_location(spark, "weekday_trip_hours"))
+
+
 def weekend_trip_hours(spark: SparkSession, folder: str) -> DataFrame:
     return b.weekend_trip_hours(_trips(spark, folder))
 

@@ -45,6 +45,7 @@ from actimetry.functions.timeparts import (
 from actimetry.operators.histogram import equal_width_histogram
 from actimetry.operators.ranking import rows_at_extreme, top_k, top_k_per_group
 from actimetry.operators.shares import percentage_expr
+from actimetry.sinks.datasets import export_csv
 
 ROUTE = ("start_station_name", "end_station_name")
 
@@ -188,6 +189,15 @@ def weekday_trip_hours(trips: DataFrame, ordered: bool = True) -> DataFrame:
     return hours.orderBy("start_hour", "trip_id") if ordered else hours
 
 
+def export_weekday_trip_hours(trips: DataFrame, path: str, max_rows: int | None = None) -> DataFrame:
+    """Write :func:`weekday_trip_hours` as CSV files with a header, in start-hour order.
+
+    ``max_rows`` keeps the first rows in (start_hour, trip_id) order. Fails if
+    ``path`` exists. Returns the files read back.
+    """
+    return export_csv(weekday_trip_hours(trips, ordered=False), path, ["start_hour", "trip_id"], max_rows)
+
+
 def weekend_trip_hours(trips: DataFrame) -> DataFrame:
     """Weekend trips with fractional start and end hours; order is free."""
     return _trip_hours(weekend_trips(trips))
