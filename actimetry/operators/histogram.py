@@ -38,24 +38,36 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 24) -> Dat
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
-    x = F.col(column).cast("double")
-    present = values.select(x.alias("x")).where(F.col("x").isNotNull())
-    observed_lo = present.agg(F.min("x")).scalar()
-    observed_hi = present.agg(F.max("x")).scalar()
-    constant = observed_lo == observed_hi
-    lo = F.when(constant, observed_lo - F.lit(0.5)).otherwise(observed_lo)
-    hi = F.when(constant, observed_hi + F.lit(0.5)).otherwise(observed_hi)
-    width = (hi - lo) / F.lit(float(bins))
+    present = values.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    lo0, hi0 = F.col("lo0"), F.col("hi0")
+    constant = lo0 == hi0
+    # One scalar subquery gives the (widened) range; each projection below
+    # materialises it once as a struct column instead of repeating it.
+    value_range = (
+        present.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
+        .select(
+            F.struct(
+                F.when(constant, lo0 - F.lit(0.5)).otherwise(lo0).alias("lo"),
+                F.when(constant, hi0 + F.lit(0.5)).otherwise(hi0).alias("hi"),
+            )
+        )
+        .scalar()
+    )
+    lo = F.col("r.lo")
+    width = (F.col("r.hi") - lo) / F.lit(float(bins))
 
     counts = (
-        present.select(_bin_index(F.col("x"), lo, width, bins).alias("bin"))
+        present.select("x", value_range.alias("r"))
+        .select(_bin_index(F.col("x"), lo, width, bins).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
-    all_bins = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    all_bins = values.sparkSession.range(bins).select(
+        F.col("id").cast("int").alias("bin"), value_range.alias("r")
+    )
     return (
-        all_bins.join(counts, "bin", "left")
-        .where(observed_lo.isNotNull())
+        all_bins.where(lo.isNotNull())
+        .join(counts, "bin", "left")
         .select(
             F.col("bin"),
             (lo + F.col("bin").cast("double") * width).alias("lo"),
