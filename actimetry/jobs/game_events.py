@@ -116,3 +116,7 @@ def activity_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return g.key_inventory(_log(spark, folder))
+
+
+def game_delete_application(spark: SparkSession, folder: str) -> DataFrame:
+    return g.apply_deletes(g.message_events(_log(spark, folder)))

@@ -30,6 +30,7 @@ from actimetry.functions.jsonfns import (
 )
 from actimetry.functions.timeparts import utc_text
 from actimetry.operators.profile import profile_columns
+from actimetry.operators.scans import keyed_prefix_scan
 from actimetry.schemas import GAME_EVENT
 from actimetry.sinks.datasets import create_external_table, overwrite_parquet
 
@@ -66,6 +67,9 @@ TYPE_DATASETS = {
 
 DEFAULT_HOST = "player7.netwave.example"
 
+# Actions on an item that a later delete of the same item can cancel.
+CANCELLABLE = ("purchase", "upgrade", "sell", "ditch")
+
 
 # ------------------------------------------------------------ requests → events
 
@@ -255,3 +259,65 @@ def key_inventory(log: DataFrame) -> DataFrame:
     """Messages holding each top-level key, over messages that are one JSON object."""
     keys = log.select(F.explode(top_level_keys(decoded_value())).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("message_count"))
+
+
+# ------------------------------------------------------------- applying deletes
+
+
+def message_events(log: DataFrame) -> DataFrame:
+    """Events with the message identity and time: ``partition, offset, event_time``,
+    the six event columns and ``timestamp`` text."""
+    events = parse_events(log, keep=("partition", "offset", "timestamp"))
+    return events.select(
+        "partition",
+        "offset",
+        F.col("timestamp").alias("event_time"),
+        *EVENT_COLUMNS,
+        F.col("message_time").alias("timestamp"),
+    )
+
+
+def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Item actions of :func:`message_events` with ``cancelled``: whether a later delete undid it.
+
+    Per player and item (``Host, item, item_type``), in message time order
+    (then partition and offset), a ``delete`` cancels the latest earlier
+    action that is not cancelled yet, like popping a stack; a delete with
+    nothing left to cancel does nothing. With a running sum that adds 1 per
+    action and subtracts 1 per delete, an action is cancelled exactly when
+    the running sum later drops below its own value, so the stack never has
+    to be replayed row by row. The running sums come from
+    :func:`actimetry.operators.scans.keyed_prefix_scan`, which splits busy
+    players across tasks.
+    """
+    keys = ["Host", "item", "item_type"]
+    matchable = events.where(
+        F.col("Host").isNotNull()
+        & F.col("item").isNotNull()
+        & F.col("item_type").isNotNull()
+        & F.col("event_type").isin("delete", *CANCELLABLE)
+    ).withColumn("_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1)))
+    scanned = keyed_prefix_scan(matchable, keys, ["event_time", "partition", "offset"], "_step", chunks)
+    actions = scanned.where(F.col("_step") == 1)
+    return actions.select(
+        *events.columns,
+        F.coalesce(F.col("later_min") < F.col("prefix_sum"), F.lit(False)).alias("cancelled"),
+    )
+
+
+def apply_deletes(events: DataFrame, chunks: int | None = None) -> DataFrame:
+    """The event log after deletes take effect: deletes and the actions they cancel are removed.
+
+    Default hits, old-shape events and events without a player or item pass
+    through unchanged.
+    """
+    marked = mark_cancelled_actions(events, chunks)
+    kept_actions = marked.where(~F.col("cancelled")).select(*events.columns)
+    matchable = (
+        F.col("Host").isNotNull()
+        & F.col("item").isNotNull()
+        & F.col("item_type").isNotNull()
+        & F.col("event_type").isin(*CANCELLABLE)
+    )
+    others = events.where(~F.col("event_type").eqNullSafe("delete") & ~F.coalesce(matchable, F.lit(False)))
+    return kept_actions.unionByName(others).drop("event_time")
