@@ -69,4 +69,5 @@ def paths_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for path, kind in document_paths(text):
                 paths.append(path)
                 types.append(kind)
-        yield pd.DataFrame({"path": paths, "json_type": types})
+        if paths:
+            yield pd.DataFrame({"path": paths, "json_type": types})
