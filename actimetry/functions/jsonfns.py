@@ -29,16 +29,26 @@ def is_parsed_object(doc: Column) -> Column:
     return doc.isNotNull() & doc.getField(CORRUPT).isNull()
 
 
+def parse_once(log: DataFrame, doc: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``doc`` (a parsed struct) computed once per row.
+
+    Catalyst treats ``from_json`` as cheap and copies it into every filter
+    and projection that reads the struct, which parses each message several
+    times. Producing the struct from a one-element ``explode`` makes it the
+    output of a generator, which is evaluated once and never inlined.
+    """
+    return log.select(*keep, F.explode(F.array(doc)).alias("doc"))
+
+
 def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Messages whose value is one JSON object, as the fields of ``schema``.
 
-    ``keep`` names envelope columns to carry along. One ``from_json`` per
-    message; Catalyst prunes the schema to the fields used downstream.
+    ``keep`` names envelope columns to carry along. Each message is parsed
+    once, by one ``from_json`` in the JVM.
     """
-    doc = parse_object(decoded_value(), schema).alias("doc")
     fields = [F.col("doc").getField(f.name).alias(f.name) for f in schema.fields]
     return (
-        log.select(*keep, doc)
+        parse_once(log, parse_object(decoded_value(), schema), keep)
         .where(is_parsed_object(F.col("doc")))
         .select(*keep, *fields)
     )

@@ -5,11 +5,10 @@ An attempt is a message whose value is one JSON object (see
 attempts, since the topic carries no person id and the analyses count
 attempts. ``exam_name`` is compared exactly and a NULL name is its own group.
 
-The topic is parsed once with a declared schema (``from_json``): no schema
-inference pass, no Python worker, and Catalyst prunes the parsed fields to
-those an analysis reads. Long-lived pipelines should land the parsed
-attempts as Parquet once (:func:`land_attempts`) and point the analyses at
-that dataset, whose nested columns Parquet prunes as well.
+Each message is parsed once with a declared schema (``from_json``): no
+schema inference pass and no Python worker. Long-lived pipelines should land
+the parsed attempts as Parquet once (:func:`land_attempts`) and point the
+analyses at that dataset, whose nested columns Parquet then prunes.
 """
 
 from __future__ import annotations
@@ -17,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actimetry.functions.jsonfns import decoded_value, is_parsed_object, parse_json_objects, parse_object
+from actimetry.functions.jsonfns import (
+    decoded_value,
+    is_parsed_object,
+    parse_json_objects,
+    parse_object,
+    parse_once,
+)
 from actimetry.functions.jsonpaths import paths_in_batches
 from actimetry.operators.ranking import rows_at_extreme
 from actimetry.operators.shares import percentage_expr
@@ -181,9 +186,8 @@ def store_question_results_wide(attempts: DataFrame, path: str, n: int = 6) -> D
 
 def message_reconciliation(log: DataFrame) -> DataFrame:
     """Messages against parsed and named attempts, in one pass over the topic."""
-    doc = parse_object(decoded_value(), ATTEMPT)
-    parsed = is_parsed_object(doc)
-    return log.select(doc.alias("doc"), parsed.alias("parsed")).agg(
+    parsed_log = parse_once(log, parse_object(decoded_value(), ATTEMPT))
+    return parsed_log.withColumn("parsed", is_parsed_object(F.col("doc"))).agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if(F.col("parsed")).alias("parsed_count"),
         F.count_if(~F.col("parsed")).alias("unparseable_count"),
