@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,23 @@ def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str]
     )
 
 
+def json_field(text: Column, key: str) -> Column:
+    """Text of top-level key ``key`` of a JSON document (NULL when absent or not JSON)."""
+    return F.get_json_object(text, "$['" + key.replace("'", "\\'") + "']")
+
+
+def set_json_field(text: Column, key: str, value: str) -> Column:
+    """JSON text with top-level ``key`` set to the string ``value``; every other key is kept.
+
+    The document is read as ``map<string, variant>``, so numbers, objects and
+    arrays of the other keys keep their JSON types. Text that is not one JSON
+    object gives NULL.
+    """
+    doc = F.from_json(text, "map<string,variant>")
+    kept = F.map_filter(doc, lambda k, _v: k != F.lit(key))
+    return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))))
+
+
 def top_level_keys(text: Column) -> Column:
     """Distinct top-level keys of a JSON object; NULL when the text is not one object."""
     return F.array_distinct(F.json_object_keys(text))

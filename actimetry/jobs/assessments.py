@@ -95,3 +95,11 @@ def exam_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def exam_topic_peek(spark: SparkSession, folder: str) -> DataFrame:
     return topic_peek(_log(spark, folder), n=20)
+
+
+def exam_attempts_landed(spark: SparkSession, folder: str) -> DataFrame:
+    return a.land_attempts(_log(spark, folder), fresh_location(spark, "exam_attempts"))
+
+
+def exam_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return a.inferred_schema(_log(spark, folder))

@@ -120,3 +120,7 @@ def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_delete_application(spark: SparkSession, folder: str) -> DataFrame:
     return g.apply_deletes(g.message_events(_log(spark, folder)))
+
+
+def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
+    return g.no_cache_messages(_log(spark, folder))

@@ -51,6 +51,17 @@ def land_attempts(log: DataFrame, path: str) -> DataFrame:
     return write_new_parquet(parse_attempts(log), path)
 
 
+def inferred_schema(log: DataFrame) -> DataFrame:
+    """One row: ``schema``, the type that covers every message that is one JSON object.
+
+    Inferred in one aggregate over ``parse_json`` values, for checking the
+    declared schema against what the topic actually carries.
+    """
+    doc = F.try_parse_json(decoded_value())
+    objects = log.select(doc.alias("doc")).where(F.schema_of_variant(F.col("doc")).startswith("OBJECT"))
+    return objects.agg(F.schema_of_variant_agg("doc").alias("schema"))
+
+
 def exam_name_preview(attempts: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` exam names of attempts, repeats allowed; a preview, not a ranking."""
     return attempts.select("exam_name").limit(n)

@@ -25,6 +25,7 @@ from actimetry.functions.jsonfns import (
     decoded_value,
     merge_maps,
     parse_json_objects,
+    set_json_field,
     to_json_with_nulls,
     top_level_keys,
 )
@@ -158,6 +159,17 @@ def enrich_events(events: DataFrame) -> DataFrame:
     return events.withColumn("Cache_Control", F.lit("no-cache")).select(*ENRICHED_COLUMNS)
 
 
+def no_cache_messages(log: DataFrame) -> DataFrame:
+    """Message text with ``Cache-Control`` set to ``no-cache``, every other payload key kept.
+
+    Works on the raw JSON, for consumers that re-publish the messages rather
+    than read columns. Returns ``partition, offset, value``; messages that are
+    not one JSON object are left out.
+    """
+    edited = log.select("partition", "offset", set_json_field(decoded_value(), "Cache-Control", "no-cache").alias("value"))
+    return edited.where(F.col("value").isNotNull())
+
+
 def land_enriched_events(log: DataFrame, path: str) -> DataFrame:
     """Enrich every event and overwrite the all-events dataset at ``path``; returns it read back."""
     return overwrite_parquet(enrich_events(timed_events(log)), path)

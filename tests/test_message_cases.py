@@ -182,3 +182,41 @@ def test_requests_to_events(spark):
                       8: {"event_type": "purchase_sword"}}
     messages = g.event_messages(g.requests_to_events(requests)).select(F.col("value").cast("string")).collect()
     assert all(json.loads(m[0]).keys() >= {"event_type", "item", "item_type"} for m in messages)
+
+
+def test_no_cache_text_keeps_other_keys(spark, game_log):
+    from actimetry.functions.jsonfns import json_field
+
+    edited = {r.offset: r.value for r in g.no_cache_messages(game_log).collect()}
+    originals = {}
+    for r in game_log.select("offset", F.col("value").cast("string").alias("v")).collect():
+        try:
+            doc = json.loads(r.v)
+        except (TypeError, ValueError):
+            continue
+        originals[r.offset] = doc
+    assert set(edited) == set(originals)
+    for offset, doc in originals.items():
+        want = dict(doc, **{"Cache-Control": "no-cache"})
+        assert json.loads(edited[offset]) == want
+    fields = game_log.select(json_field(F.col("value").cast("string"), "Cache-Control").alias("c")).collect()
+    assert [r.c for r in fields].count("max-age=0") == 1
+
+
+def test_inferred_schema_covers_keys(spark, exam_log):
+    schema = a.inferred_schema(exam_log).first().schema
+    assert schema.startswith("OBJECT<") and "exam_name" in schema and "questions: ARRAY<" in schema
+
+
+def test_land_attempts_round_trip(spark, exam_log, scratch):
+    stored = a.land_attempts(exam_log, os.path.join(scratch, "attempts"))
+    assert stored.count() == 7
+    assert stored.schema == a.parse_attempts(exam_log).schema
+
+
+def test_sql_over_view(spark, exam_log):
+    from actimetry.sources.views import query_view
+
+    attempts = a.parse_attempts(exam_log)
+    rows = query_view(attempts, "attempts_view", "SELECT exam_name, count(exam_name) AS n FROM attempts_view GROUP BY exam_name").collect()
+    assert {r.exam_name: r.n for r in rows}["Geometry"] == 3
