@@ -277,10 +277,11 @@ def key_inventory(log: DataFrame) -> DataFrame:
 
 
 def message_events(log: DataFrame) -> DataFrame:
-    """Events with the message identity and time: ``partition, offset, event_time``,
+    """Events with the message identity and time: ``topic, partition, offset, event_time``,
     the six event columns and ``timestamp`` text."""
-    events = parse_events(log, keep=("partition", "offset", "timestamp"))
+    events = parse_events(log, keep=("topic", "partition", "offset", "timestamp"))
     return events.select(
+        "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("event_time"),
@@ -293,7 +294,7 @@ def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> Data
     """Item actions of :func:`message_events` with ``cancelled``: whether a later delete undid it.
 
     Per player and item (``Host, item, item_type``), in message time order
-    (then partition and offset), a ``delete`` cancels the latest earlier
+    (then topic, partition and offset), a ``delete`` cancels the latest earlier
     action that is not cancelled yet, like popping a stack; a delete with
     nothing left to cancel does nothing. With a running sum that adds 1 per
     action and subtracts 1 per delete, an action is cancelled exactly when
@@ -309,7 +310,7 @@ def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> Data
         & F.col("item_type").isNotNull()
         & F.col("event_type").isin("delete", *CANCELLABLE)
     ).withColumn("_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1)))
-    scanned = keyed_prefix_scan(matchable, keys, ["event_time", "partition", "offset"], "_step", chunks)
+    scanned = keyed_prefix_scan(matchable, keys, ["event_time", "topic", "partition", "offset"], "_step", chunks)
     actions = scanned.where(F.col("_step") == 1)
     return actions.select(
         *events.columns,
@@ -332,4 +333,4 @@ def apply_deletes(events: DataFrame, chunks: int | None = None) -> DataFrame:
         & F.col("event_type").isin(*CANCELLABLE)
     )
     others = events.where(~F.col("event_type").eqNullSafe("delete") & ~F.coalesce(matchable, F.lit(False)))
-    return kept_actions.unionByName(others).drop("event_time")
+    return kept_actions.unionByName(others).drop("event_time", "topic")

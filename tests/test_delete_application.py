@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from actimetry.plans.game_events import apply_deletes, mark_cancelled_actions
 
 COLUMNS = (
-    "partition int, offset bigint, event_time timestamp, Accept string, Host string, "
+    "topic string, partition int, offset bigint, event_time timestamp, Accept string, Host string, "
     "User_Agent string, event_type string, item string, item_type string, timestamp string"
 )
 
@@ -17,8 +17,8 @@ COLUMNS = (
 def replay(rows):
     """Cancelled (partition, offset) pairs by replaying each player's stack in order."""
     stacks, cancelled = {}, set()
-    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
-    for p, o, t, _a, host, _u, kind, item, item_type, _ts in ordered:
+    ordered = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
+    for _topic, p, o, t, _a, host, _u, kind, item, item_type, _ts in ordered:
         if host is None or item is None or item_type is None:
             continue
         stack = stacks.setdefault((host, item, item_type), [])
@@ -31,7 +31,7 @@ def replay(rows):
 
 def event(p, o, minute, host, kind, item="sword", item_type="wood"):
     t = dt.datetime(2024, 6, 1, 12, 0) + dt.timedelta(minutes=minute)
-    return (p, o, t, "*/*", host, "agent", kind, item, item_type, t.isoformat(sep=" "))
+    return ("events", p, o, t, "*/*", host, "agent", kind, item, item_type, t.isoformat(sep=" "))
 
 
 def test_hand_built_sequence(spark):
@@ -70,5 +70,5 @@ def test_random_sequences_with_one_hot_player(spark, chunks):
     got = {(r.partition, r.offset) for r in mark_cancelled_actions(events, chunks).where(F.col("cancelled")).collect()}
     assert got == replay(rows)
     remaining = apply_deletes(events, chunks).count()
-    deletes = sum(1 for r in rows if r[6] == "delete")
+    deletes = sum(1 for r in rows if r[7] == "delete")
     assert remaining == len(rows) - deletes - len(got)
