@@ -5,8 +5,8 @@ For each column: ``count`` non-NULL values, ``unique`` distinct non-NULL values,
 code point order) and ``freq`` its number of occurrences. ``top`` and ``freq``
 are NULL for a column with no value, which still gets its row.
 
-Plan: unpivot to ``(column_name, value)``, count per pair, then one more
-aggregate per column. Both aggregates are partial-then-final, so a column
+Plan: unpivot to ``(column_name, value)``, drop NULLs, count per pair, then
+one more aggregate per column. Both aggregates are partial-then-final, so a column
 with one dominant value or with millions of distinct values never gathers
 its rows in one task.
 """
@@ -29,14 +29,15 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         variableColumnName="slot",
         valueColumnName="value",
     )
-    per_value = cells.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
-    present = F.col("value").isNotNull()
+    per_value = (
+        cells.where(F.col("value").isNotNull()).groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
     per_column = per_value.groupBy("slot").agg(
-        F.sum(F.when(present, F.col("n"))).alias("count"),
-        F.count("value").alias("unique"),
-        # Non-NULL values first, then the highest count, then the smallest value.
-        F.min_by(F.col("value"), F.struct((~present).alias("missing"), (-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"),
-        F.max(F.when(present, F.col("n"))).alias("freq"),
+        F.sum("n").alias("count"),
+        F.count(F.lit(1)).alias("unique"),
+        # The highest count first, then the smallest value.
+        F.min_by(F.col("value"), F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("top"),
+        F.max("n").alias("freq"),
     )
     names = df.sparkSession.createDataFrame(
         [(f"c{i}", c) for i, c in enumerate(columns)], "slot string, column_name string"
