@@ -194,10 +194,18 @@ def split_events_by_type(events: DataFrame, root: str, datasets: Mapping[str, st
     typed = _typed(events, datasets)
     typed.write.mode("overwrite").partitionBy("dataset").parquet(root)
     spark = events.sparkSession
+    # The file listing (no job) tells which subsets got rows; each empty one
+    # gets a schema-only file so that it still exists as a dataset.
+    written = {
+        part.split("=", 1)[1]
+        for path in spark.read.schema(typed.schema).parquet(root).inputFiles()
+        for part in path.split("/")
+        if part.startswith("dataset=")
+    }
     empty = spark.createDataFrame([], events.schema)
     for name in datasets.values():
-        # Appending nothing writes a schema-only file, so every subset exists.
-        empty.write.mode("append").parquet(f"{root}/dataset={name}")
+        if name not in written:
+            empty.write.mode("append").parquet(f"{root}/dataset={name}")
     stored = spark.read.schema(typed.schema).parquet(root)
     return stored.select("dataset", *events.columns)
 

@@ -61,6 +61,10 @@ def test_split_by_type_overwrites_every_subset(spark, scratch):
     for name in g.TYPE_DATASETS.values():
         assert os.path.isdir(os.path.join(root, f"dataset={name}"))
     assert spark.read.parquet(os.path.join(root, "dataset=sales")).count() == 0
+    third = g.split_events_by_type(_events(spark, ["delete"]), root)
+    assert third.count() == 0
+    for name in g.TYPE_DATASETS.values():
+        assert spark.read.parquet(os.path.join(root, f"dataset={name}")).count() == 0
 
 
 def test_catalog_table_fails_when_it_exists(spark, scratch):
