@@ -23,52 +23,58 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, EXAM_TOPIC, parquet_path=table_path(folder, EXAM_MESSAGES))
 
 
-def _attempts(spark: SparkSession, folder: str) -> DataFrame:
-    return a.parse_attempts(_log(spark, folder))
+def _attempts(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    return a.parse_attempts(_log(spark, folder), fields or None)
+
+
+NAME = "exam_name"
+IDS = ("user_exam_id", "exam_name")
 
 
 def exam_name_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return a.exam_name_preview(_attempts(spark, folder), n=10)
+    return a.exam_name_preview(_attempts(spark, folder, NAME), n=10)
 
 
 def attempt_count(spark: SparkSession, folder: str) -> DataFrame:
-    return a.attempt_count(_attempts(spark, folder))
+    return a.attempt_count(_attempts(spark, folder, NAME))
 
 
 def distinct_exam_count(spark: SparkSession, folder: str) -> DataFrame:
-    return a.distinct_exam_count(_attempts(spark, folder))
+    return a.distinct_exam_count(_attempts(spark, folder, NAME))
 
 
 def attempts_per_exam(spark: SparkSession, folder: str) -> DataFrame:
-    return a.attempts_per_exam(_attempts(spark, folder))
+    return a.attempts_per_exam(_attempts(spark, folder, NAME))
 
 
 def attempts_for_exam(spark: SparkSession, folder: str, exam: str = DEFAULT_EXAM) -> DataFrame:
-    return a.attempts_for_exam(_attempts(spark, folder), exam)
+    return a.attempts_for_exam(_attempts(spark, folder, NAME), exam)
 
 
 def most_common_exams(spark: SparkSession, folder: str) -> DataFrame:
-    return a.most_common_exams(_attempts(spark, folder))
+    return a.most_common_exams(_attempts(spark, folder, NAME))
 
 
 def least_common_exams(spark: SparkSession, folder: str) -> DataFrame:
-    return a.least_common_exams(_attempts(spark, folder))
+    return a.least_common_exams(_attempts(spark, folder, NAME))
 
 
 def questions_with_options(spark: SparkSession, folder: str) -> DataFrame:
-    return a.questions_with_options(_attempts(spark, folder))
+    return a.questions_with_options(_attempts(spark, folder, "sequences.questions.options.id"))
 
 
 def perfect_attempt_share(spark: SparkSession, folder: str) -> DataFrame:
-    return a.perfect_attempt_share(_attempts(spark, folder))
+    return a.perfect_attempt_share(_attempts(spark, folder, "sequences.counts.all_correct"))
 
 
 def question_position_results(spark: SparkSession, folder: str) -> DataFrame:
-    return a.question_position_results(_attempts(spark, folder))
+    return a.question_position_results(_attempts(spark, folder, "sequences.questions.user_result"))
 
 
 def answer_options_flat(spark: SparkSession, folder: str) -> DataFrame:
-    return a.answer_options_flat(_attempts(spark, folder))
+    return a.answer_options_flat(
+        _attempts(spark, folder, *IDS, "sequences.questions.id", "sequences.questions.options")
+    )
 
 
 def exam_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,12 +82,16 @@ def exam_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exam_score_table(spark: SparkSession, folder: str) -> DataFrame:
-    return a.store_attempt_scores(_attempts(spark, folder), fresh_location(spark, "exam_score_table"))
+    return a.store_attempt_scores(
+        _attempts(spark, folder, *IDS, "sequences.counts"), fresh_location(spark, "exam_score_table")
+    )
 
 
 def exam_question_results_wide(spark: SparkSession, folder: str) -> DataFrame:
     return a.store_question_results_wide(
-        _attempts(spark, folder), fresh_location(spark, "exam_question_results_wide"), n=6
+        _attempts(spark, folder, *IDS, "sequences.questions.user_result"),
+        fresh_location(spark, "exam_question_results_wide"),
+        n=6,
     )
 
 

@@ -26,15 +26,21 @@ from actimetry.functions.jsonfns import (
 from actimetry.functions.jsonpaths import paths_in_batches
 from actimetry.operators.ranking import rows_at_extreme
 from actimetry.operators.shares import percentage_expr
-from actimetry.schemas import ATTEMPT
+from actimetry.schemas import ATTEMPT, prune_schema
 from actimetry.sinks.datasets import write_new_parquet
 
 COUNT_FIELDS = ("all_correct", "correct", "incomplete", "incorrect", "submitted", "total", "unanswered")
 
 
-def parse_attempts(log: DataFrame) -> DataFrame:
-    """Attempts: the messages of ``log`` whose value is one JSON object, parsed."""
-    return parse_json_objects(log, ATTEMPT)
+def parse_attempts(log: DataFrame, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Attempts: the messages of ``log`` whose value is one JSON object, parsed.
+
+    ``fields`` (dotted paths such as ``"sequences.counts"``) limits parsing to
+    what an analysis reads; other values are skipped, not built. Every
+    message is still checked to be one JSON object.
+    """
+    schema = ATTEMPT if fields is None else prune_schema(ATTEMPT, fields)
+    return parse_json_objects(log, schema)
 
 
 def land_raw_attempts(log: DataFrame, path: str) -> DataFrame:

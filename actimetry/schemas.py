@@ -103,3 +103,35 @@ GAME_REQUEST = T.StructType(
 def with_corrupt_field(schema: T.StructType) -> T.StructType:
     """``schema`` plus the string field that marks values that did not parse."""
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+
+
+def prune_schema(schema: T.StructType, paths: list[str] | tuple[str, ...]) -> T.StructType:
+    """``schema`` cut down to the dotted ``paths`` it names (arrays are walked through).
+
+    ``prune_schema(ATTEMPT, ["exam_name", "sequences.counts"])`` keeps
+    ``exam_name`` and ``sequences`` holding only ``counts``. Parsing JSON with
+    the smaller schema skips the other values instead of building them.
+    """
+    wanted: dict[str, list[str]] = {}
+    for path in paths:
+        head, _, rest = path.partition(".")
+        # An empty rest means the whole field.
+        wanted.setdefault(head, []).append(rest)
+    fields = []
+    for field in schema.fields:
+        if field.name not in wanted:
+            continue
+        rest = wanted[field.name]
+        if "" in rest:
+            fields.append(field)
+        else:
+            fields.append(T.StructField(field.name, _prune_type(field.dataType, rest), field.nullable))
+    return T.StructType(fields)
+
+
+def _prune_type(data_type: T.DataType, paths: list[str]) -> T.DataType:
+    if isinstance(data_type, T.StructType):
+        return prune_schema(data_type, paths)
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_prune_type(data_type.elementType, paths), data_type.containsNull)
+    return data_type

@@ -96,3 +96,13 @@ def test_document_paths():
     assert document_paths('{"a": 1') == set()
     assert document_paths("[1, 2]") == set()
     assert document_paths(None) == set()
+
+
+def test_prune_schema():
+    from actimetry.schemas import ATTEMPT, prune_schema
+
+    pruned = prune_schema(ATTEMPT, ["exam_name", "sequences.questions.user_result"])
+    assert pruned.simpleString() == "struct<exam_name:string,sequences:struct<questions:array<struct<user_result:string>>>>"
+    whole = prune_schema(ATTEMPT, ["sequences", "sequences.counts"])
+    assert whole["sequences"].dataType == ATTEMPT["sequences"].dataType
+    assert prune_schema(ATTEMPT, ["no_such_key"]).fields == []
