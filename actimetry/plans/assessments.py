@@ -203,7 +203,7 @@ def store_question_results_wide(attempts: DataFrame, path: str, n: int = 6) -> D
 
 def message_reconciliation(log: DataFrame) -> DataFrame:
     """Messages against parsed and named attempts, in one pass over the topic."""
-    parsed_log = parse_once(log, parse_object(decoded_value(), ATTEMPT))
+    parsed_log = parse_once(log, parse_object(decoded_value(), prune_schema(ATTEMPT, ["exam_name", "user_exam_id"])))
     return parsed_log.withColumn("parsed", is_parsed_object(F.col("doc"))).agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if(F.col("parsed")).alias("parsed_count"),
