@@ -30,6 +30,7 @@ def replay(rows):
 
 
 def event(p, o, minute, host, kind, item="sword", item_type="wood"):
+    # Made-up game events for the test.
     t = dt.datetime(2024, 6, 1, 12, 0) + dt.timedelta(minutes=minute)
     return ("events", p, o, t, "*/*", host, "agent", kind, item, item_type, t.isoformat(sep=" "))
 
