@@ -30,6 +30,7 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_event_logging(spark: SparkSession, folder: str) -> DataFrame:
+    """Events emitted by the logged requests, also published as JSON messages to a new events-topic archive."""
     requests = read_table(spark, folder, GAME_REQUESTS)
     events = g.requests_to_events(requests)
     publish_messages(
@@ -39,6 +40,7 @@ def game_event_logging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_simple_event_logging(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the two-route API variant, also published to a new events-topic archive."""
     requests = read_table(spark, folder, GAME_REQUESTS)
     events = g.requests_to_simple_events(requests)
     publish_messages(
@@ -48,19 +50,23 @@ def game_simple_event_logging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_events_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The six event columns of every message that is one JSON object."""
     return g.decode_events(_log(spark, folder))
 
 
 def game_events_enrich_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich every event and overwrite a new all-events dataset; returns it read back."""
     return g.land_enriched_events(_log(spark, folder), fresh_location(spark, "all_events"))
 
 
 def game_events_split_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the enriched events of each type as its own dataset under a new folder; returns them read back."""
     events = g.enrich_events(g.timed_events(_log(spark, folder)))
     return g.split_events_by_type(events, fresh_location(spark, "event_types"))
 
 
 def game_non_default_events_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every event whose type is not exactly ``default`` in a new dataset; returns it read back."""
     return g.land_non_default_events(_log(spark, folder), fresh_location(spark, "non_default_events"))
 
 
@@ -73,6 +79,7 @@ def _fresh_database(spark: SparkSession) -> str:
 
 
 def game_event_table_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every event as external table ``game_events`` in a new catalog database; returns its rows."""
     database = _fresh_database(spark)
     return g.publish_event_table(
         _log(spark, folder), f"{database}.{EVENT_TABLE}", fresh_location(spark, EVENT_TABLE)
@@ -80,6 +87,7 @@ def game_event_table_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def game_events_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the event table, then list its columns and types in order."""
     database = _fresh_database(spark)
     name = f"{database}.{EVENT_TABLE}"
     g.publish_event_table(_log(spark, folder), name, fresh_location(spark, EVENT_TABLE))
@@ -87,40 +95,50 @@ def game_events_describe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct players (``Host``), NULL kept as one row."""
     return g.distinct_hosts(_events(spark, folder))
 
 
 def host_events(spark: SparkSession, folder: str, host: str = g.DEFAULT_HOST) -> DataFrame:
+    """All events of player ``host`` (exact match), repeats kept."""
     return g.host_events(_events(spark, folder), host)
 
 
 def host_event_count(spark: SparkSession, folder: str, host: str = g.DEFAULT_HOST) -> DataFrame:
+    """``event_count``: events of player ``host``."""
     return g.host_event_count(_events(spark, folder), host)
 
 
 def host_event_types(spark: SparkSession, folder: str, host: str = g.DEFAULT_HOST) -> DataFrame:
+    """Distinct ``event_type`` values of player ``host``, NULL kept."""
     return g.host_event_types(_events(spark, folder), host)
 
 
 def host_items(spark: SparkSession, folder: str, host: str = g.DEFAULT_HOST) -> DataFrame:
+    """Distinct ``(item, item_type)`` pairs of player ``host``, ``(NULL, NULL)`` included."""
     return g.host_items(_events(spark, folder), host)
 
 
 def event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each column of the event table (see :mod:`actimetry.operators.profile`)."""
     return g.event_profile(_events(spark, folder))
 
 
 def activity_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per (player, action, item, item type), leaving out events with a NULL in any of them."""
     return g.activity_frequency(_events(spark, folder))
 
 
 def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages holding each top-level key, over messages that are one JSON object."""
     return g.key_inventory(_log(spark, folder))
 
 
 def game_delete_application(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log after deletes take effect: deletes and the actions they cancel are removed."""
     return g.apply_deletes(g.message_events(_log(spark, folder)))
 
 
 def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Message text with ``Cache-Control`` set to ``no-cache``, every other payload key kept."""
     return g.no_cache_messages(_log(spark, folder))
