@@ -6,9 +6,10 @@ the data. :func:`keyed_prefix_scan` computes the same running values as a
 two-level scan instead:
 
 1. range-partition the rows by ``(key, order)`` into ``chunks`` contiguous
-   chunks (a hot key spans many chunks) and checkpoint them, which fixes each
-   row's chunk and cuts the lineage;
-2. run the window inside each (key, chunk) only;
+   chunks (a hot key spans many chunks);
+2. run the window inside each (key, chunk) only and store the result as
+   Parquet in the shared checkpoint folder, which fixes each row's chunk and
+   cuts the lineage;
 3. summarise every (key, chunk) in one row (its total and lowest running
    sum) and scan those few rows per key;
 4. join each row with its chunk's summary to turn local values into global
@@ -25,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actimetry.sinks.locations import fresh_location
+
 CHUNK = "_scan_chunk"
 
 
@@ -45,19 +48,30 @@ def keyed_prefix_scan(
     spark = df.sparkSession
     if chunks is None:
         chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(chunks, *[F.col(c) for c in (*keys, *order)])
-        .withColumn(CHUNK, F.spark_partition_id())
-        .checkpoint()
+    ranged = df.repartitionByRange(chunks, *[F.col(c) for c in (*keys, *order)]).withColumn(
+        CHUNK, F.spark_partition_id()
     )
-    following = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    # Both running values use frames that grow from the start of their
+    # ordering, which Spark updates row by row. A frame that runs to the end
+    # ("1 following .. unbounded following") would be recomputed for every
+    # row, quadratic in the chunk size, so the later minimum is taken as a
+    # running minimum in descending order instead.
+    forward = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    backward = Window.partitionBy(*keys, CHUNK).orderBy(*[F.desc(c) for c in order])
     local = ranged.withColumn(
-        "_local_sum", F.sum(value).over(following.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        "_local_sum", F.sum(value).over(forward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).withColumn(
-        "_local_later_min", F.min("_local_sum").over(following.rowsBetween(1, Window.unboundedFollowing))
+        "_local_later_min", F.min("_local_sum").over(backward.rowsBetween(Window.unboundedPreceding, -1))
     )
+    # Written once as Parquet in the shared checkpoint folder: this fixes each
+    # row's chunk with its local sums and cuts the lineage, and the summary
+    # and the final join both read the stored rows.
+    stored = fresh_location(spark, "prefix-scan")
+    local.write.parquet(stored)
+    local = spark.read.parquet(stored)
 
     per_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    later_chunks = Window.partitionBy(*keys).orderBy(F.desc(CHUNK))
     summary = (
         local.groupBy(*keys, CHUNK)
         .agg(F.sum(value).alias("_total"), F.min("_local_sum").alias("_lowest"))
@@ -70,7 +84,7 @@ def keyed_prefix_scan(
         .withColumn("_chunk_lowest", F.col("_before") + F.col("_lowest"))
         .withColumn(
             "_later_chunks_min",
-            F.min("_chunk_lowest").over(per_chunk.rowsBetween(1, Window.unboundedFollowing)),
+            F.min("_chunk_lowest").over(later_chunks.rowsBetween(Window.unboundedPreceding, -1)),
         )
         .select(*keys, CHUNK, "_before", "_later_chunks_min")
     )

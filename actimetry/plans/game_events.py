@@ -34,6 +34,7 @@ from actimetry.operators.profile import profile_columns
 from actimetry.operators.scans import keyed_prefix_scan
 from actimetry.schemas import GAME_EVENT
 from actimetry.sinks.datasets import create_external_table, overwrite_parquet
+from actimetry.sinks.locations import fresh_location
 
 EVENT_COLUMNS = ("Accept", "Host", "User_Agent", "event_type", "item", "item_type")
 ENRICHED_COLUMNS = ("Accept", "Cache_Control", "Host", "User_Agent", "event_type", "item", "item_type", "timestamp")
@@ -332,6 +333,14 @@ def apply_deletes(events: DataFrame, chunks: int | None = None) -> DataFrame:
     Default hits, old-shape events and events without a player or item pass
     through unchanged.
     """
+    # The events are parsed once and staged as Parquet in the shared
+    # checkpoint folder: the range sampling of the scan, the scan itself and
+    # the pass-through branch all read the staged rows instead of parsing the
+    # topic again.
+    spark = events.sparkSession
+    staged = fresh_location(spark, "events-for-deletes")
+    events.write.parquet(staged)
+    events = spark.read.parquet(staged)
     marked = mark_cancelled_actions(events, chunks)
     kept_actions = marked.where(~F.col("cancelled")).select(*events.columns)
     matchable = (
