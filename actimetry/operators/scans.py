@@ -51,18 +51,7 @@ def keyed_prefix_scan(
     ranged = df.repartitionByRange(chunks, *[F.col(c) for c in (*keys, *order)]).withColumn(
         CHUNK, F.spark_partition_id()
     )
-    # Both running values use frames that grow from the start of their
-    # ordering, which Spark updates row by row. A frame that runs to the end
-    # ("1 following .. unbounded following") would be recomputed for every
-    # row, quadratic in the chunk size, so the later minimum is taken as a
-    # running minimum in descending order instead.
-    forward = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    backward = Window.partitionBy(*keys, CHUNK).orderBy(*[F.desc(c) for c in order])
-    local = ranged.withColumn(
-        "_local_sum", F.sum(value).over(forward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn(
-        "_local_later_min", F.min("_local_sum").over(backward.rowsBetween(Window.unboundedPreceding, -1))
-    )
+    local = chunk_running_values(ranged, [*keys, CHUNK], order, value)
     # Written once as Parquet in the shared checkpoint folder: this fixes each
     # row's chunk with its local sums and cuts the lineage, and the summary
     # and the final join both read the stored rows.
@@ -96,3 +85,21 @@ def keyed_prefix_scan(
         (F.col("_before") + F.col("_local_sum")).cast("long").alias("prefix_sum"),
         F.least(later_in_chunk, F.col("_later_chunks_min")).cast("long").alias("later_min"),
     )
+
+
+def chunk_running_values(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``_local_sum`` (running sum of ``value``) and ``_local_later_min`` (smallest
+    running sum of the later rows) within each ``group``, in ``order``.
+
+    Both use frames that grow from the start of their ordering, which Spark
+    updates row by row. A frame that runs to the end ("1 following ..
+    unbounded following") would be recomputed for every row, quadratic in the
+    group size, so the later minimum is a running minimum in descending order.
+    """
+    forward = Window.partitionBy(*group).orderBy(*order)
+    backward = Window.partitionBy(*group).orderBy(*[F.desc(c) for c in order])
+    return df.withColumn(
+        "_local_sum", F.sum(value).over(forward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn(
+        "_local_later_min", F.min("_local_sum").over(backward.rowsBetween(Window.unboundedPreceding, -1))
+    )

@@ -60,3 +60,16 @@ def test_exam_and_event_parsing_is_native(spark, sf_small):
     ):
         text = plan(df)
         assert "from_json" in text and "PythonEval" not in text and "ArrowEvalPython" not in text
+
+
+def test_prefix_scan_windows_grow_from_the_start(spark):
+    # Frames reaching "unbounded following" are recomputed per row (quadratic).
+    from actimetry.operators.scans import chunk_running_values, keyed_prefix_scan
+
+    df = spark.createDataFrame([("a", i, 1) for i in range(10)], "k string, t int, v int")
+    local = chunk_running_values(df, ["k"], ["t"], "v")
+    assert "unboundedpreceding" in plan(local).lower()
+    for text in (plan(local), plan(keyed_prefix_scan(df, ["k"], ["t"], "v", chunks=2))):
+        assert "unboundedfollowing" not in text.lower()
+    got = [(r.t, r._local_sum, r._local_later_min) for r in local.orderBy("t").collect()]
+    assert got == [(i, i + 1, None if i == 9 else i + 2) for i in range(10)]
