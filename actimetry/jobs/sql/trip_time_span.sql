@@ -1,2 +1,4 @@
--- First start and last end over all trips.
-SELECT min(start_date) AS earliest_start_date, max(end_date) AS latest_end_date FROM bike_trips
+-- First start and last end over all trips, as UTC timestamps.
+SELECT min(start_date) AT TIME ZONE 'UTC' AS earliest_start_date,
+       max(end_date) AT TIME ZONE 'UTC' AS latest_end_date
+FROM bike_trips
