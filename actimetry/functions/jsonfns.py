@@ -30,15 +30,27 @@ def is_parsed_object(doc: Column) -> Column:
     return doc.isNotNull() & doc.getField(CORRUPT).isNull()
 
 
+def ends_as_object(text: Column) -> Column:
+    """True when the text, without surrounding white space, ends with ``}``.
+
+    ``from_json`` reads the first JSON value of a text and ignores anything
+    after it, so ``{"a": 1} junk`` would parse; this check rejects such text.
+    """
+    return F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
 def parse_once(log: DataFrame, doc: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus ``doc`` (a parsed struct) computed once per row.
+    """``keep`` columns plus ``doc`` (a parsed struct) computed once per row, and
+    ``whole_text``: whether nothing follows the parsed object.
 
     Catalyst treats ``from_json`` as cheap and copies it into every filter
     and projection that reads the struct, which parses each message several
     times. Producing the struct from a one-element ``explode`` makes it the
     output of a generator, which is evaluated once and never inlined.
     """
-    return log.select(*keep, F.explode(F.array(doc)).alias("doc"))
+    return log.select(
+        *keep, ends_as_object(decoded_value()).alias("whole_text"), F.explode(F.array(doc)).alias("doc")
+    )
 
 
 def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +62,7 @@ def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str]
     fields = [F.col("doc").getField(f.name).alias(f.name) for f in schema.fields]
     return (
         parse_once(log, parse_object(decoded_value(), schema), keep)
-        .where(is_parsed_object(F.col("doc")))
+        .where(is_parsed_object(F.col("doc")) & F.col("whole_text"))
         .select(*keep, *fields)
     )
 
@@ -69,12 +81,13 @@ def set_json_field(text: Column, key: str, value: str) -> Column:
     """
     doc = F.from_json(text, "map<string,variant>")
     kept = F.map_filter(doc, lambda k, _v: k != F.lit(key))
-    return F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))))
+    edited = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))))
+    return F.when(ends_as_object(text), edited)
 
 
 def top_level_keys(text: Column) -> Column:
     """Distinct top-level keys of a JSON object; NULL when the text is not one object."""
-    return F.array_distinct(F.json_object_keys(text))
+    return F.when(ends_as_object(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def merge_maps(left: Column, right: Column) -> Column:

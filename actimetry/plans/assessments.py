@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from actimetry.functions.jsonfns import (
     decoded_value,
+    ends_as_object,
     is_parsed_object,
     parse_json_objects,
     parse_object,
@@ -64,7 +65,9 @@ def inferred_schema(log: DataFrame) -> DataFrame:
     declared schema against what the topic actually carries.
     """
     doc = F.try_parse_json(decoded_value())
-    objects = log.select(doc.alias("doc")).where(F.schema_of_variant(F.col("doc")).startswith("OBJECT"))
+    objects = log.select(doc.alias("doc"), ends_as_object(decoded_value()).alias("whole_text")).where(
+        F.col("whole_text") & F.schema_of_variant(F.col("doc")).startswith("OBJECT")
+    )
     return objects.agg(F.schema_of_variant_agg("doc").alias("schema"))
 
 
@@ -204,7 +207,7 @@ def store_question_results_wide(attempts: DataFrame, path: str, n: int = 6) -> D
 def message_reconciliation(log: DataFrame) -> DataFrame:
     """Messages against parsed and named attempts, in one pass over the topic."""
     parsed_log = parse_once(log, parse_object(decoded_value(), prune_schema(ATTEMPT, ["exam_name", "user_exam_id"])))
-    return parsed_log.withColumn("parsed", is_parsed_object(F.col("doc"))).agg(
+    return parsed_log.withColumn("parsed", is_parsed_object(F.col("doc")) & F.col("whole_text")).agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if(F.col("parsed")).alias("parsed_count"),
         F.count_if(~F.col("parsed")).alias("unparseable_count"),

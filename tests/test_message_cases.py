@@ -220,3 +220,12 @@ def test_sql_over_view(spark, exam_log):
     attempts = a.parse_attempts(exam_log)
     rows = query_view(attempts, "attempts_view", "SELECT exam_name, count(exam_name) AS n FROM attempts_view GROUP BY exam_name").collect()
     assert {r.exam_name: r.n for r in rows}["Geometry"] == 3
+
+
+def test_text_after_the_object_is_not_an_attempt(spark):
+    # Made-up values: one object followed by other text, and one with only white space after it.
+    log = envelope(spark, ['{"exam_name": "Junk"} trailing', '{"exam_name": "Fine"} \n'])
+    assert [r.exam_name for r in a.parse_attempts(log).collect()] == ["Fine"]
+    rec = a.message_reconciliation(log).first()
+    assert (rec.parsed_count, rec.unparseable_count) == (1, 1)
+    assert {r.key_name: r.message_count for r in g.key_inventory(log).collect()} == {"exam_name": 1}
