@@ -22,6 +22,7 @@ NAMES = [
     "game_event_key_inventory",
     "game_event_logging",
     "game_simple_event_logging",
+    "game_delete_application",
 ]
 
 
