@@ -18,7 +18,12 @@ OUTPUT_FOLDER = "actimetry-output"
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, else its warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
