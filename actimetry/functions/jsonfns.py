@@ -59,11 +59,13 @@ def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str]
     ``keep`` names envelope columns to carry along. Each message is parsed
     once, by one ``from_json`` in the JVM.
     """
-    fields = [F.col("doc").getField(f.name).alias(f.name) for f in schema.fields]
+    # Star expansion takes the fields by position, so keys that differ only
+    # in case (``Host`` and ``host``) stay apart.
     return (
         parse_once(log, parse_object(decoded_value(), schema), keep)
         .where(is_parsed_object(F.col("doc")) & F.col("whole_text"))
-        .select(*keep, *fields)
+        .select(*keep, "doc.*")
+        .drop(CORRUPT)
     )
 
 

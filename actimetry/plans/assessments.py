@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from actimetry.functions.jsonfns import (
     decoded_value,
-    ends_as_object,
     is_parsed_object,
     parse_json_objects,
     parse_object,
     parse_once,
 )
 from actimetry.functions.jsonpaths import paths_in_batches
+from actimetry.sources.json_inference import inferred_schema as inferred_json_schema
 from actimetry.operators.ranking import rows_at_extreme
 from actimetry.operators.shares import percentage_expr
 from actimetry.schemas import ATTEMPT, prune_schema
@@ -61,14 +61,9 @@ def land_attempts(log: DataFrame, path: str) -> DataFrame:
 def inferred_schema(log: DataFrame) -> DataFrame:
     """One row: ``schema``, the type that covers every message that is one JSON object.
 
-    Inferred in one aggregate over ``parse_json`` values, for checking the
-    declared schema against what the topic actually carries.
+    For checking the declared attempt schema against what the topic carries.
     """
-    doc = F.try_parse_json(decoded_value())
-    objects = log.select(doc.alias("doc"), ends_as_object(decoded_value()).alias("whole_text")).where(
-        F.col("whole_text") & F.schema_of_variant(F.col("doc")).startswith("OBJECT")
-    )
-    return objects.agg(F.schema_of_variant_agg("doc").alias("schema"))
+    return inferred_json_schema(log)
 
 
 def exam_name_preview(attempts: DataFrame, n: int = 10) -> DataFrame:

@@ -229,3 +229,14 @@ def test_text_after_the_object_is_not_an_attempt(spark):
     rec = a.message_reconciliation(log).first()
     assert (rec.parsed_count, rec.unparseable_count) == (1, 1)
     assert {r.key_name: r.message_count for r in g.key_inventory(log).collect()} == {"exam_name": 1}
+
+
+def test_read_with_inferred_schema(spark, exam_log, game_log):
+    from actimetry.sources.json_inference import read_json_inferred
+
+    attempts = read_json_inferred(exam_log)
+    assert attempts.count() == 7
+    assert "exam_name" in attempts.columns and "sequences" in attempts.columns
+    events = read_json_inferred(game_log, keep=("offset",))
+    assert {"offset", "Host", "User-Agent", "Cache-Control", "timestamp", "host"} <= set(events.columns)
+    assert events.count() == 6
