@@ -167,7 +167,12 @@ def no_cache_messages(log: DataFrame) -> DataFrame:
     than read columns. Returns ``partition, offset, value``; messages that are
     not one JSON object are left out.
     """
-    edited = log.select("partition", "offset", set_json_field(decoded_value(), "Cache-Control", "no-cache").alias("value"))
+    # From a one-element generator, so the edit is not repeated in the filter.
+    edited = log.select(
+        "partition",
+        "offset",
+        F.explode(F.array(set_json_field(decoded_value(), "Cache-Control", "no-cache"))).alias("value"),
+    )
     return edited.where(F.col("value").isNotNull())
 
 
