@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from actimetry.operators.histogram import equal_width_histogram
@@ -87,3 +89,23 @@ def test_top_k_breaks_ties_by_keys(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3), ("d", 1)], "k string, n int")
     got = [r.k for r in top_k(df, 3, [F.desc("n"), F.asc("k")]).collect()]
     assert got == ["c", "a", "b"]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(min_value=1, max_value=30),
+)
+def test_histogram_matches_numpy_on_random_values(spark, values, bins):
+    present = np.array([v for v in values if v is not None], dtype=float)
+    got = _histogram(spark, values, bins)
+    if present.size == 0:
+        assert got == []
+        return
+    counts, edges = np.histogram(present, bins=bins)
+    assert [r[3] for r in got] == counts.tolist()
+    assert np.allclose([r[1] for r in got], edges[:-1]) and np.allclose([r[2] for r in got], edges[1:])
