@@ -109,3 +109,25 @@ def test_histogram_matches_numpy_on_random_values(spark, values, bins):
     counts, edges = np.histogram(present, bins=bins)
     assert [r[3] for r in got] == counts.tolist()
     assert np.allclose([r[1] for r in got], edges[:-1]) and np.allclose([r[2] for r in got], edges[1:])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-3, 3)), min_size=1, max_size=80),
+    st.integers(min_value=1, max_value=9),
+)
+def test_prefix_scan_matches_running_sums(spark, steps, chunks):
+    from actimetry.operators.scans import keyed_prefix_scan
+
+    rows = [(key, i, value) for i, (key, value) in enumerate(steps)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {r.t: (r.prefix_sum, r.later_min) for r in keyed_prefix_scan(df, ["k"], ["t"], "v", chunks).collect()}
+    for key in {k for k, _ in steps}:
+        seq = [(t, v) for k, t, v in rows if k == key]
+        sums, running = [], 0
+        for _, v in seq:
+            running += v
+            sums.append(running)
+        for i, (t, _) in enumerate(seq):
+            later = min(sums[i + 1:]) if i + 1 < len(sums) else None
+            assert got[t] == (sums[i], later)
