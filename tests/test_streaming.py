@@ -47,3 +47,21 @@ def test_replayed_batch_replaces_its_own_files(spark, scratch):
     write(ingested_events(_messages(spark, 9, 3)), 1)
     assert read_ingested(spark, all_events).count() == 12
     assert spark.read.parquet(types_root).count() == 8
+
+
+def test_attempts_land_incrementally(spark, scratch):
+    from actimetry.streaming.attempt_ingest import read_landed_attempts, start_attempt_ingest
+
+    # Made-up attempts, one broken.
+    values = [json.dumps({"exam_name": f"exam {i % 4}", "user_exam_id": str(i)}) for i in range(20)] + ['{"exam_name": "cut']
+    topic, landed, checkpoint = (os.path.join(scratch, n) for n in ("topic", "attempts", "ckpt"))
+    first = envelope(spark, values[:10], topic="exams")
+    second = envelope(spark, values[10:], topic="exams").withColumn("offset", F.col("offset") + 10)
+    for arriving in (first, second):
+        arriving.write.mode("append").parquet(topic)
+        start_attempt_ingest(read_topic_stream(spark, "exams", parquet_folder=topic), landed, checkpoint).awaitTermination()
+    start_attempt_ingest(read_topic_stream(spark, "exams", parquet_folder=topic), landed, checkpoint).awaitTermination()
+    rows = read_landed_attempts(spark, landed)
+    assert rows.count() == 20
+    assert rows.select("offset").distinct().count() == 20
+    assert {r.exam_name for r in rows.collect()} == {"exam 0", "exam 1", "exam 2", "exam 3"}
