@@ -3,40 +3,27 @@
 The same parse as the batch analyses (:func:`actimetry.plans.assessments.parse_attempts`)
 runs on each micro-batch of the streaming topic, and the attempts are
 appended to one Parquet dataset with their ``partition`` and ``offset``.
-Each micro-batch writes the partition named after its batch id with dynamic
-overwrite, so a batch replayed after a crash replaces its own files and a
-restart from the checkpoint neither loses nor repeats a message.
+Each micro-batch is written with :func:`actimetry.streaming.batches.write_batch`,
+so a batch replayed after a crash replaces its own files and a restart from
+the checkpoint neither loses nor repeats a message.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from actimetry.functions.jsonfns import parse_json_objects
 from actimetry.schemas import ATTEMPT
-
-BATCH_COLUMN = "batch_id"
-
-
-def _writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
-
-    return write
+from actimetry.streaming.batches import BATCH_COLUMN, write_batch
 
 
 def start_attempt_ingest(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start landing the parsed attempts of the streaming envelope ``log`` at ``path``."""
     attempts = parse_json_objects(log, ATTEMPT, keep=("partition", "offset"))
-    writer = attempts.writeStream.foreachBatch(_writer(path)).option("checkpointLocation", checkpoint)
+    writer = attempts.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, path)).option(
+        "checkpointLocation", checkpoint
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -6,11 +6,10 @@ once, then appended to the all-events dataset and to the five type
 datasets. Progress lives in the checkpoint folder, so a stopped job resumes
 where it left off.
 
-Exactly once: each micro-batch writes into partitions named after its batch
-id, with dynamic partition overwrite. If a batch is replayed after a crash
-(same id, same offsets, as the checkpoint guarantees), it replaces the files
-of its first attempt instead of adding to them, so no message is lost or
-repeated.
+Exactly once: each micro-batch is written with
+:func:`actimetry.streaming.batches.write_batch` (partitions named after the
+batch id, dynamic overwrite), so a batch replayed after a crash replaces the
+files of its first attempt and no message is lost or repeated.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from actimetry.plans.game_events import ENRICHED_COLUMNS, TYPE_DATASETS, parse_events
 from actimetry.schemas import ENVELOPE
-
-BATCH_COLUMN = "batch_id"
+from actimetry.streaming.batches import write_batch
 INGESTED_COLUMNS = ("partition", "offset", *ENRICHED_COLUMNS)
 
 
@@ -70,23 +68,14 @@ def _batch_writer(all_events: str, types_root: str, datasets: Mapping[str, str])
     names = F.create_map(*[F.lit(x) for pair in datasets.items() for x in pair])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).persist()
+        # Both outputs read the batch; it is parsed once and kept for the second.
+        rows = batch.persist()
         try:
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
-                .parquet(all_events)
-            )
+            write_batch(rows, batch_id, all_events)
             typed = rows.where(F.col("event_type").isin(*datasets)).withColumn(
                 "dataset", F.element_at(names, F.col("event_type"))
             )
-            (
-                typed.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("dataset", BATCH_COLUMN)
-                .parquet(types_root)
-            )
+            write_batch(typed, batch_id, types_root, ["dataset"])
         finally:
             rows.unpersist()
 
