@@ -73,3 +73,19 @@ def test_prefix_scan_windows_grow_from_the_start(spark):
         assert "unboundedfollowing" not in text.lower()
     got = [(r.t, r._local_sum, r._local_later_min) for r in local.orderBy("t").collect()]
     assert got == [(i, i + 1, None if i == 9 else i + 2) for i in range(10)]
+
+
+def test_analyses_on_landed_attempts_read_pruned_columns(spark, sf_small, scratch):
+    import os
+
+    from actimetry.plans import assessments as a
+
+    landed = assessments.exam_attempts_landed(spark, sf_small)
+    stored = spark.read.parquet(landed.inputFiles()[0].rsplit("/", 1)[0])
+    text = plan(a.question_position_results(stored))
+    read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    # Only the questions array is read: no other attempt field, not the counts.
+    assert "user_result" in read_schema and "counts" not in read_schema and "exam_name" not in read_schema
+    from_topic = sorted(map(tuple, assessments.question_position_results(spark, sf_small).collect()))
+    assert sorted(map(tuple, a.question_position_results(stored).collect())) == from_topic
+    assert os.path.isdir(scratch)
