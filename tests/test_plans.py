@@ -75,9 +75,7 @@ def test_prefix_scan_windows_grow_from_the_start(spark):
     assert got == [(i, i + 1, None if i == 9 else i + 2) for i in range(10)]
 
 
-def test_analyses_on_landed_attempts_read_pruned_columns(spark, sf_small, scratch):
-    import os
-
+def test_analyses_on_landed_attempts_read_pruned_columns(spark, sf_small):
     from actimetry.plans import assessments as a
 
     landed = assessments.exam_attempts_landed(spark, sf_small)
@@ -88,4 +86,3 @@ def test_analyses_on_landed_attempts_read_pruned_columns(spark, sf_small, scratc
     assert "user_result" in read_schema and "counts" not in read_schema and "exam_name" not in read_schema
     from_topic = sorted(map(tuple, assessments.question_position_results(spark, sf_small).collect()))
     assert sorted(map(tuple, a.question_position_results(stored).collect())) == from_topic
-    assert os.path.isdir(scratch)
