@@ -94,14 +94,14 @@ def utc_text(ts: Column | str) -> Column:
     fraction_text = F.when(
         fraction == 0, F.lit("")
     ).otherwise(
-        F.concat(F.lit("."), F.regexp_replace(F.lpad(fraction.cast("string"), 6, "0"), "0+$", ""))
+        F.concat(F.lit("."), F.rtrim(F.lpad(fraction.cast("string"), 6, "0"), F.lit("0")))
     )
     return F.when(
         _col(ts).isNotNull(),
         F.concat(
             F.date_from_unix_date(day.cast("int")).cast("string"),
             F.lit(" "),
-            F.format_string("%02d:%02d:%02d", hour.cast("int"), minute.cast("int"), second.cast("int")),
+            F.concat_ws(":", *[F.lpad(part.cast("int").cast("string"), 2, "0") for part in (hour, minute, second)]),
             fraction_text,
         ),
     )
