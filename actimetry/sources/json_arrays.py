@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def split_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """One row per array element of every file under ``path``: ``message`` string."""
+def split_json_arrays(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """One row per array element of every file under ``path``: ``message`` string.
+
+    A file that is not one JSON array fails the job; with ``strict=False`` it
+    is skipped instead.
+    """
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    elements = F.from_json(F.col("value"), "array<string>", {"mode": "FAILFAST"})
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    elements = F.from_json(F.col("value"), "array<string>", {"mode": mode})
     return files.select(F.explode(elements).alias("message"))

@@ -240,3 +240,14 @@ def test_read_with_inferred_schema(spark, exam_log, game_log):
     events = read_json_inferred(game_log, keep=("offset",))
     assert {"offset", "Host", "User-Agent", "Cache-Control", "timestamp", "host"} <= set(events.columns)
     assert events.count() == 6
+
+
+def test_json_array_files_strict_and_lenient(spark, scratch):
+    # Made-up files: one good array and one cut off.
+    with open(os.path.join(scratch, "good.json"), "w") as f:
+        f.write('[{"a": 1}, {"a": 2}]')
+    with open(os.path.join(scratch, "cut.json"), "w") as f:
+        f.write('[{"a": 3}, {"a"')
+    assert split_json_arrays(spark, scratch, strict=False).count() == 2
+    with pytest.raises(Exception):
+        split_json_arrays(spark, scratch).collect()
