@@ -48,10 +48,7 @@ def keyed_prefix_scan(
     spark = df.sparkSession
     if chunks is None:
         chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(chunks, *[F.col(c) for c in (*keys, *order)]).withColumn(
-        CHUNK, F.spark_partition_id()
-    )
-    local = chunk_running_values(ranged, [*keys, CHUNK], order, value)
+    local = chunk_running_values(assign_chunks(df, keys, order, chunks), [*keys, CHUNK], order, value)
     # Written once as Parquet in the shared checkpoint folder: this fixes each
     # row's chunk with its local sums and cuts the lineage, and the summary
     # and the final join both read the stored rows.
@@ -87,6 +84,17 @@ def keyed_prefix_scan(
     )
 
 
+def assign_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> DataFrame:
+    """Add the chunk number: ``chunks`` contiguous ranges of ``(keys, order)``.
+
+    Range partitioning samples the data to cut it into ranges of about equal
+    size, so a key holding many rows spans several chunks.
+    """
+    return df.repartitionByRange(chunks, *[F.col(c) for c in (*keys, *order)]).withColumn(
+        CHUNK, F.spark_partition_id()
+    )
+
+
 def chunk_running_values(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``_local_sum`` (running sum of ``value``) and ``_local_later_min`` (smallest
     running sum of the later rows) within each ``group``, in ``order``.

@@ -131,3 +131,15 @@ def test_prefix_scan_matches_running_sums(spark, steps, chunks):
         for i, (t, _) in enumerate(seq):
             later = min(sums[i + 1:]) if i + 1 < len(sums) else None
             assert got[t] == (sums[i], later)
+
+
+def test_hot_key_spreads_over_chunks(spark):
+    from actimetry.operators.scans import CHUNK, assign_chunks
+
+    # One key holds 90% of the rows.
+    rows = [("hot" if i % 10 else f"k{i}", i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    sizes = {r[CHUNK]: r["count"] for r in assign_chunks(df, ["k"], ["t"], 8).groupBy(CHUNK).count().collect()}
+    hot_chunks = assign_chunks(df, ["k"], ["t"], 8).where("k = 'hot'").select(CHUNK).distinct().count()
+    assert hot_chunks >= 6
+    assert max(sizes.values()) < 4000 / 4
