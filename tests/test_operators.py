@@ -143,3 +143,25 @@ def test_hot_key_spreads_over_chunks(spark):
     hot_chunks = assign_chunks(df, ["k"], ["t"], 8).where("k = 'hot'").select(CHUNK).distinct().count()
     assert hot_chunks >= 6
     assert max(sizes.values()) < 4000 / 4
+
+
+def test_activity_frequency_matches_pandas(spark):
+    import pandas as pd
+
+    from actimetry.plans.game_events import activity_frequency
+
+    rng = random.Random(9)
+    rows = [
+        (
+            rng.choice(["h1", "h2", None]),
+            rng.choice(["purchase", "sell", None]),
+            rng.choice(["sword", "shield", None]),
+            rng.choice(["wood", "metal", None]),
+        )
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(rows, "Host string, event_type string, item string, item_type string")
+    got = [tuple(r) for r in activity_frequency(df).collect()]
+    frame = pd.DataFrame(rows, columns=["Host", "event_type", "item", "item_type"]).dropna()
+    want = frame.groupby(["Host", "event_type", "item", "item_type"]).size().reset_index(name="frequency")
+    assert got == [tuple(r) for r in want.itertuples(index=False)]
