@@ -142,3 +142,8 @@ def game_delete_application(spark: SparkSession, folder: str) -> DataFrame:
 def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
     """Message text with ``Cache-Control`` set to ``no-cache``, every other payload key kept."""
     return g.no_cache_messages(_log(spark, folder))
+
+
+def game_delete_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For every delete of a player's item, the action it cancelled, if any."""
+    return g.delete_audit(g.stage_events(g.message_events(_log(spark, folder))))

@@ -111,3 +111,41 @@ def chunk_running_values(df: DataFrame, group: Sequence[str], order: Sequence[st
     ).withColumn(
         "_local_later_min", F.min("_local_sum").over(backward.rowsBetween(Window.unboundedPreceding, -1))
     )
+
+
+def keyed_last_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Add ``last_before``: the last non-NULL ``value`` among the key's earlier rows.
+
+    The same two-level scan as :func:`keyed_prefix_scan`: within each chunk a
+    window carries the last value forward, each (key, chunk) is summarised by
+    its last value, and a scan over those summaries carries values across
+    chunks. Key columns must not be NULL; ``order`` must be unique within a key.
+    """
+    spark = df.sparkSession
+    if chunks is None:
+        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    earlier = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = assign_chunks(df, keys, order, chunks).withColumn(
+        "_local_last", F.last(value, ignorenulls=True).over(earlier)
+    )
+    stored = fresh_location(spark, "last-value-scan")
+    local.write.parquet(stored)
+    local = spark.read.parquet(stored)
+
+    present = F.col(value).isNotNull()
+    previous_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        local.groupBy(*keys, CHUNK)
+        .agg(F.max_by(F.when(present, F.col(value)), F.when(present, F.struct(*order))).alias("_chunk_last"))
+        .withColumn("_carried", F.last("_chunk_last", ignorenulls=True).over(previous_chunks))
+        .select(*keys, CHUNK, "_carried")
+    )
+    return local.join(summary, [*keys, CHUNK]).select(
+        *df.columns, F.coalesce(F.col("_local_last"), F.col("_carried")).alias("last_before")
+    )

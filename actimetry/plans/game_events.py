@@ -31,7 +31,7 @@ from actimetry.functions.jsonfns import (
 )
 from actimetry.functions.timeparts import utc_text
 from actimetry.operators.profile import profile_columns
-from actimetry.operators.scans import keyed_prefix_scan
+from actimetry.operators.scans import keyed_last_before, keyed_prefix_scan
 from actimetry.schemas import GAME_EVENT
 from actimetry.sinks.datasets import create_external_table, overwrite_parquet
 from actimetry.sinks.locations import fresh_location
@@ -304,6 +304,18 @@ def message_events(log: DataFrame) -> DataFrame:
     )
 
 
+def stage_events(events: DataFrame) -> DataFrame:
+    """Write the parsed events once as Parquet in the shared checkpoint folder.
+
+    The range sampling of the scans, the scans themselves and any second
+    branch then read the stored rows instead of parsing the topic again.
+    """
+    spark = events.sparkSession
+    staged = fresh_location(spark, "events-for-deletes")
+    events.write.parquet(staged)
+    return spark.read.parquet(staged)
+
+
 def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> DataFrame:
     """Item actions of :func:`message_events` with ``cancelled``: whether a later delete undid it.
 
@@ -338,14 +350,7 @@ def apply_deletes(events: DataFrame, chunks: int | None = None) -> DataFrame:
     Default hits, old-shape events and events without a player or item pass
     through unchanged.
     """
-    # The events are parsed once and staged as Parquet in the shared
-    # checkpoint folder: the range sampling of the scan, the scan itself and
-    # the pass-through branch all read the staged rows instead of parsing the
-    # topic again.
-    spark = events.sparkSession
-    staged = fresh_location(spark, "events-for-deletes")
-    events.write.parquet(staged)
-    events = spark.read.parquet(staged)
+    events = stage_events(events)
     marked = mark_cancelled_actions(events, chunks)
     kept_actions = marked.where(~F.col("cancelled")).select(*events.columns)
     matchable = (
@@ -356,3 +361,43 @@ def apply_deletes(events: DataFrame, chunks: int | None = None) -> DataFrame:
     )
     others = events.where(~F.col("event_type").eqNullSafe("delete") & ~F.coalesce(matchable, F.lit(False)))
     return kept_actions.unionByName(others).drop("event_time", "topic")
+
+
+def delete_audit(events: DataFrame, chunks: int | None = None) -> DataFrame:
+    """For every delete of a player's item, the action it cancelled, if any.
+
+    Returns ``partition, offset, Host, item, item_type, timestamp`` of the
+    delete and ``cancelled_partition, cancelled_offset`` of the action it
+    undid (NULL when there was nothing left to cancel). With running sums as
+    in :func:`mark_cancelled_actions`, a delete whose running sum is ``s``
+    cancels the latest earlier action whose running sum is ``s + 1``; that
+    lookup is :func:`actimetry.operators.scans.keyed_last_before` per
+    (player, item, level), which keeps busy players spread over tasks.
+    """
+    keys = ["Host", "item", "item_type"]
+    order = ["event_time", "topic", "partition", "offset"]
+    matchable = events.where(
+        F.col("Host").isNotNull()
+        & F.col("item").isNotNull()
+        & F.col("item_type").isNotNull()
+        & F.col("event_type").isin("delete", *CANCELLABLE)
+    ).withColumn("_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1)))
+    scanned = keyed_prefix_scan(matchable, keys, order, "_step", chunks)
+    is_delete = F.col("_step") == -1
+    levelled = scanned.select(
+        *keys,
+        *order,
+        "timestamp",
+        "_step",
+        F.when(is_delete, F.col("prefix_sum") + 1).otherwise(F.col("prefix_sum")).alias("_level"),
+        F.when(~is_delete, F.struct(F.col("partition").alias("p"), F.col("offset").alias("o"))).alias("_action"),
+    )
+    found = keyed_last_before(levelled, [*keys, "_level"], order, "_action", chunks)
+    return found.where(F.col("_step") == -1).select(
+        "partition",
+        "offset",
+        *keys,
+        "timestamp",
+        F.col("last_before.p").alias("cancelled_partition"),
+        F.col("last_before.o").alias("cancelled_offset"),
+    )

@@ -73,3 +73,35 @@ def test_random_sequences_with_one_hot_player(spark, chunks):
     remaining = apply_deletes(events, chunks).count()
     deletes = sum(1 for r in rows if r[7] == "delete")
     assert remaining == len(rows) - deletes - len(got)
+
+
+def replay_pairs(rows):
+    """Delete (partition, offset) -> cancelled action (partition, offset) or None."""
+    stacks, pairs = {}, {}
+    for _topic, p, o, t, _a, host, _u, kind, item, item_type, _ts in sorted(rows, key=lambda r: (r[3], r[1], r[2])):
+        if host is None or item is None or item_type is None:
+            continue
+        stack = stacks.setdefault((host, item, item_type), [])
+        if kind in ("purchase", "upgrade", "sell", "ditch"):
+            stack.append((p, o))
+        elif kind == "delete":
+            pairs[(p, o)] = stack.pop() if stack else None
+    return pairs
+
+
+@pytest.mark.parametrize("chunks", [1, 5])
+def test_delete_audit_names_the_cancelled_action(spark, chunks):
+    from actimetry.plans.game_events import delete_audit
+
+    rng = random.Random(21)
+    rows = []
+    for i in range(500):
+        host = "hot" if rng.random() < 0.7 else rng.choice(["x", "y"])
+        kind = rng.choice(["purchase", "delete", "delete", "upgrade", "sell"])
+        rows.append(event(rng.randrange(2), i, rng.randrange(150), host, kind, rng.choice(["sword", "shield"]), "wood"))
+    events = spark.createDataFrame(rows, COLUMNS)
+    got = {
+        (r.partition, r.offset): (None if r.cancelled_offset is None else (r.cancelled_partition, r.cancelled_offset))
+        for r in delete_audit(events, chunks).collect()
+    }
+    assert got == replay_pairs(rows)

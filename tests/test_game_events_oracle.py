@@ -23,6 +23,7 @@ NAMES = [
     "game_event_logging",
     "game_simple_event_logging",
     "game_delete_application",
+    "game_delete_audit",
 ]
 
 
