@@ -165,3 +165,19 @@ def test_activity_frequency_matches_pandas(spark):
     frame = pd.DataFrame(rows, columns=["Host", "event_type", "item", "item_type"]).dropna()
     want = frame.groupby(["Host", "event_type", "item", "item_type"]).size().reset_index(name="frequency")
     assert got == [tuple(r) for r in want.itertuples(index=False)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=60),
+    st.integers(min_value=1, max_value=7),
+)
+def test_last_before_matches_brute_force(spark, items, chunks):
+    from actimetry.operators.scans import keyed_last_before
+
+    rows = [(key, i, value) for i, (key, value) in enumerate(items)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {r.t: r.last_before for r in keyed_last_before(df, ["k"], ["t"], "v", chunks).collect()}
+    for key, t, _ in rows:
+        earlier = [v for k, u, v in rows if k == key and u < t and v is not None]
+        assert got[t] == (earlier[-1] if earlier else None)
