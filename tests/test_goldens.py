@@ -108,3 +108,14 @@ def test_get_and_delete_sequence(spark, scratch):
     events = g.message_events(log.withColumn("timestamp", F.timestamp_seconds(F.col("offset"))))
     remaining = g.apply_deletes(events, chunks=2).collect()
     assert remaining == []
+    audit = {r.offset: r.cancelled_offset for r in g.delete_audit(events, chunks=2).collect()}
+    assert audit == {1: 0, 4: 3, 5: None, 6: 2}
+
+
+def test_summaries_from_landed_events_match_the_topic(spark, scratch, workload_log):
+    landed = g.land_enriched_events(workload_log, os.path.join(scratch, "landed"))
+    from_topic = g.timed_events(workload_log)
+    for summary in (g.activity_frequency, g.distinct_hosts, g.event_profile):
+        assert sorted(map(tuple, summary(landed).collect())) == sorted(map(tuple, summary(from_topic).collect()))
+    host = "user2.example.com"
+    assert g.host_event_count(landed, host).first()[0] == g.host_event_count(from_topic, host).first()[0] == 19
