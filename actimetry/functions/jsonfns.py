@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from actimetry.schemas import CORRUPT, with_corrupt_field
 
 
 def decoded_value(column: str = "value") -> Column:
@@ -18,43 +17,47 @@ def decoded_value(column: str = "value") -> Column:
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` with ``schema`` plus a field that marks text that is not one JSON object.
-
-    Keys match case-sensitively; missing keys and JSON nulls give NULL.
+    """The text parsed as ``schema`` when it is exactly one JSON object, else NULL.
+
+    The text is parsed as the only element of a JSON array (``[`` + text +
+    ``]``) of ``schema``: broken text, anything after the object (even a
+    second object), a bare value or an empty text fail the array or leave it
+    without exactly one object. One parse per message does both the check and
+    the extraction. Keys match case-sensitively; missing keys and JSON nulls
+    give NULL, and so does a value of the wrong type.
     """
-    return F.from_json(text, with_corrupt_field(schema), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
 
 
 def is_parsed_object(doc: Column) -> Column:
-    """True when :func:`parse_object` read one JSON object (false for empty or broken text)."""
-    return doc.isNotNull() & doc.getField(CORRUPT).isNull()
+    """True when :func:`parse_object` read exactly one JSON object."""
+    return doc.isNotNull()
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text, without surrounding white space, ends with ``}``.
+def is_one_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object.
 
-    ``from_json`` reads the first JSON value of a text and ignores anything
-    after it, so ``{"a": 1} junk`` would parse; this check rejects such text.
+    The same array wrapping as :func:`parse_object`, with an empty element
+    schema: the parser checks the structure and skips every value.
     """
-    return F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([])))
+    return F.coalesce((F.size(parsed) == 1) & F.element_at(parsed, 1).isNotNull(), F.lit(False))
 
 
 def parse_once(log: DataFrame, doc: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus ``doc`` (a parsed struct) computed once per row, and
-    ``whole_text``: whether nothing follows the parsed object.
+    """``keep`` columns plus ``doc`` (a parsed struct) computed once per row.
 
     Catalyst treats ``from_json`` as cheap and copies it into every filter
     and projection that reads the struct, which parses each message several
     times. Producing the struct from a one-element ``explode`` makes it the
     output of a generator, which is evaluated once and never inlined.
     """
-    return log.select(
-        *keep, ends_as_object(decoded_value()).alias("whole_text"), F.explode(F.array(doc)).alias("doc")
-    )
+    return log.select(*keep, F.explode(F.array(doc)).alias("doc"))
 
 
 def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Messages whose value is one JSON object, as the fields of ``schema``.
+    """Messages whose value is exactly one JSON object, as the fields of ``schema``.
 
     ``keep`` names envelope columns to carry along. Each message is parsed
     once, by one ``from_json`` in the JVM.
@@ -63,9 +66,8 @@ def parse_json_objects(log: DataFrame, schema: T.StructType, keep: Sequence[str]
     # in case (``Host`` and ``host``) stay apart.
     return (
         parse_once(log, parse_object(decoded_value(), schema), keep)
-        .where(is_parsed_object(F.col("doc")) & F.col("whole_text"))
+        .where(is_parsed_object(F.col("doc")))
         .select(*keep, "doc.*")
-        .drop(CORRUPT)
     )
 
 
@@ -84,12 +86,12 @@ def set_json_field(text: Column, key: str, value: str) -> Column:
     doc = F.from_json(text, "map<string,variant>")
     kept = F.map_filter(doc, lambda k, _v: k != F.lit(key))
     edited = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))))
-    return F.when(ends_as_object(text), edited)
+    return F.when(is_one_object(text), edited)
 
 
 def top_level_keys(text: Column) -> Column:
     """Distinct top-level keys of a JSON object; NULL when the text is not one object."""
-    return F.when(ends_as_object(text), F.array_distinct(F.json_object_keys(text)))
+    return F.when(is_one_object(text), F.array_distinct(F.json_object_keys(text)))
 
 
 def merge_maps(left: Column, right: Column) -> Column:

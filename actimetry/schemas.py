@@ -21,9 +21,6 @@ ENVELOPE = T.StructType(
     ]
 )
 
-# Field that from_json fills with the raw text when a value is not one JSON object.
-CORRUPT = "_corrupt_record"
-
 OPTION = T.StructType(
     [
         T.StructField("at", T.StringType()),
@@ -100,11 +97,6 @@ GAME_REQUEST = T.StructType(
 )
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the string field that marks values that did not parse."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
 def prune_schema(schema: T.StructType, paths: list[str] | tuple[str, ...]) -> T.StructType:
     """``schema`` cut down to the dotted ``paths`` it names (arrays are walked through).
 

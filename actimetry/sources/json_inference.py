@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actimetry.functions.jsonfns import decoded_value, ends_as_object, parse_json_objects
+from actimetry.functions.jsonfns import decoded_value, is_one_object, parse_json_objects
 
 
 def inferred_schema(log: DataFrame) -> DataFrame:
     """One row: ``schema``, the merged type of every message that is one JSON object."""
     doc = F.try_parse_json(decoded_value())
-    objects = log.select(doc.alias("doc"), ends_as_object(decoded_value()).alias("whole_text")).where(
-        F.col("whole_text") & F.schema_of_variant(F.col("doc")).startswith("OBJECT")
+    objects = log.select(doc.alias("doc"), is_one_object(decoded_value()).alias("one_object")).where(
+        F.col("one_object") & F.schema_of_variant(F.col("doc")).startswith("OBJECT")
     )
     return objects.agg(F.schema_of_variant_agg("doc").alias("schema"))
 

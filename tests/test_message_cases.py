@@ -223,12 +223,21 @@ def test_sql_over_view(spark, exam_log):
 
 
 def test_text_after_the_object_is_not_an_attempt(spark):
-    # Made-up values: one object followed by other text, and one with only white space after it.
-    log = envelope(spark, ['{"exam_name": "Junk"} trailing', '{"exam_name": "Fine"} \n'])
+    # Made-up values: an object followed by other text, two objects, and one
+    # object with only white space after it.
+    log = envelope(spark, ['{"exam_name": "Junk"} trailing', '{"exam_name": "Two"}{"x": 1}', '{"exam_name": "Fine"} \n'])
     assert [r.exam_name for r in a.parse_attempts(log).collect()] == ["Fine"]
     rec = a.message_reconciliation(log).first()
-    assert (rec.parsed_count, rec.unparseable_count) == (1, 1)
+    assert (rec.parsed_count, rec.unparseable_count) == (1, 2)
     assert {r.key_name: r.message_count for r in g.key_inventory(log).collect()} == {"exam_name": 1}
+    assert [r.value for r in g.no_cache_messages(log).collect()] == ['{"exam_name":"Fine","Cache-Control":"no-cache"}']
+
+
+def test_value_of_the_wrong_type_keeps_the_attempt(spark):
+    # Made-up attempt whose counts hold text where a number belongs.
+    log = envelope(spark, ['{"exam_name": "Odd", "sequences": {"counts": {"correct": "three", "total": 4}}}'])
+    row = a.attempt_scores(a.parse_attempts(log)).first()
+    assert (row.exam_name, row.correct, row.total) == ("Odd", None, 4)
 
 
 def test_read_with_inferred_schema(spark, exam_log, game_log):
