@@ -65,3 +65,12 @@ def test_attempts_land_incrementally(spark, scratch):
     assert rows.count() == 20
     assert rows.select("offset").distinct().count() == 20
     assert {r.exam_name for r in rows.collect()} == {"exam 0", "exam 1", "exam 2", "exam 3"}
+
+
+def test_stream_source_needs_exactly_one_origin(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        read_topic_stream(spark, "events")
+    with pytest.raises(ValueError):
+        read_topic_stream(spark, "events", bootstrap_servers="broker:9092", parquet_folder=scratch)
