@@ -16,18 +16,69 @@ def decoded_value(column: str = "value") -> Column:
     return F.col(column).cast("string")
 
 
+#: Key of the element that closes the array around a message; no message holds it.
+END_OF_MESSAGE = "end_of_message_6f0c1d52b7e84a39"
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _loose(kind: T.DataType) -> T.DataType:
+    """``kind`` with the elements of arrays of objects as JSON text."""
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+        return T.ArrayType(T.StringType())
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """``value``, read as :func:`_loose` type, as ``kind``: an element that isn't an object is NULL, its neighbours stay."""
+    if _loose(kind) == kind:
+        return value
+    if isinstance(kind, T.StructType):
+        # Other fields stay in place, so keys that differ only in case stay apart.
+        whole = value
+        for f in kind.fields:
+            if _loose(f.dataType) != f.dataType:
+                whole = whole.withField(f"`{f.name}`", _typed(value.getField(f.name), f.dataType))
+        return whole
+    element = kind.elementType
+    read = F.transform(value, lambda text: F.from_json(text, _loose(element), STRICT))
+    return read if _loose(element) == element else F.transform(read, lambda item: _typed(item, element))
+
+
+def _wrapped(text: Column, schema: T.StructType) -> Column:
+    """The elements of ``[text, {END_OF_MESSAGE: true}]``."""
+    element = T.StructType([*schema.fields, T.StructField(END_OF_MESSAGE, T.BooleanType())])
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_OF_MESSAGE}":true}}]'))
+    return F.from_json(closed, T.ArrayType(element), STRICT)
+
+
+def _holds_one(parsed: Column) -> Column:
+    closed = F.get(parsed, F.lit(1)).getField(END_OF_MESSAGE)
+    return (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.coalesce(closed, F.lit(False))
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """The text parsed as ``schema`` when it is exactly one JSON object, else NULL.
 
-    The text is parsed as the only element of a JSON array (``[`` + text +
-    ``]``) of ``schema``: broken text, anything after the object (even a
-    second object), a bare value or an empty text fail the array or leave it
-    without exactly one object. One parse per message does both the check and
-    the extraction. Keys match case-sensitively; missing keys and JSON nulls
-    give NULL, and so does a value of the wrong type.
+    The text is parsed as the first element of a JSON array whose second
+    element is known. Broken text, a bare value, an empty text and anything
+    after the object (a bracket that would close the array, a second object)
+    all leave something other than these two. One parse per message does both
+    the check and the extraction. Keys match case-sensitively; missing keys
+    and JSON nulls give NULL, and so does a value of the wrong type.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
+
+    loose = _loose(schema)
+
+    def checked(parsed: Column) -> Column:
+        first = F.get(parsed, F.lit(0))
+        read = _typed(first.dropFields(END_OF_MESSAGE), schema) if schema.fields else F.struct(F.lit(True).alias("parsed"))
+        return F.when(_holds_one(parsed), read)
+
+    # As the argument of a lambda, the parsed array is computed once.
+    return F.get(F.transform(F.array(_wrapped(text, loose)), checked), F.lit(0))
 
 
 def is_parsed_object(doc: Column) -> Column:
@@ -36,13 +87,8 @@ def is_parsed_object(doc: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """True when the text is exactly one JSON object.
-
-    The same array wrapping as :func:`parse_object`, with an empty element
-    schema: the parser checks the structure and skips every value.
-    """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StructType([])))
-    return F.coalesce((F.size(parsed) == 1) & F.element_at(parsed, 1).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object, by the check of :func:`parse_object`; values are skipped."""
+    return F.coalesce(_holds_one(_wrapped(text, T.StructType([]))), F.lit(False))
 
 
 def parse_once(log: DataFrame, doc: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -80,13 +126,19 @@ def set_json_field(text: Column, key: str, value: str) -> Column:
     """JSON text with top-level ``key`` set to the string ``value``; every other key is kept.
 
     The document is read as ``map<string, variant>``, so numbers, objects and
-    arrays of the other keys keep their JSON types. Text that is not one JSON
-    object gives NULL.
+    arrays of the other keys keep their JSON types. A map can't hold a key
+    twice; a text that does gets the new value at its end, where it wins as the
+    last value of its key. Text that is not one JSON object gives NULL.
     """
-    doc = F.from_json(text, "map<string,variant>")
+    doc = F.from_json(text, "map<string,variant>", STRICT)
     kept = F.map_filter(doc, lambda k, _v: k != F.lit(key))
     edited = F.to_json(F.map_concat(kept, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))))
-    return F.when(is_one_object(text), edited)
+    body = F.regexp_replace(text, r"\}\s*$", "")
+    appended = F.concat(body, F.lit(f",{json.dumps(key)}:{json.dumps(value)}}}"))
+    keys = F.json_object_keys(text)
+    return F.when(
+        is_one_object(text), F.when(F.size(keys) == F.size(F.array_distinct(keys)), edited).otherwise(appended)
+    )
 
 
 def top_level_keys(text: Column) -> Column:

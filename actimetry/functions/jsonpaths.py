@@ -14,6 +14,7 @@ the counting afterwards is an ordinary partial-then-final aggregate.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,12 +36,15 @@ def json_type(value) -> str:
 
 
 def document_paths(text: str | None) -> set[tuple[str, str]]:
-    """Distinct ``(path, json_type)`` pairs of one document; empty unless it is one JSON object."""
+    """Distinct ``(path, json_type)`` pairs of one document; empty unless it is one JSON object.
+
+    A document nested too deeply to be read here has none.
+    """
     if text is None:
         return set()
     try:
         doc = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):
         return set()
     if not isinstance(doc, dict):
         return set()
@@ -57,17 +61,18 @@ def document_paths(text: str | None) -> set[tuple[str, str]]:
 
 
 def paths_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: column ``value`` (text) in, ``path, json_type`` rows out.
+    """``mapInPandas`` body: column ``value`` (text) in, ``path, json_type, messages`` rows out.
 
-    Each message yields each of its pairs once, so a later count of rows per
-    pair is the number of messages holding it.
+    A batch yields each of its pairs once, with the number of its messages
+    that hold it. Half of a surrogate pair in a key becomes ``?``.
     """
     for batch in batches:
-        paths: list[str] = []
-        types: list[str] = []
-        for text in batch["value"]:
-            for path, kind in document_paths(text):
-                paths.append(path)
-                types.append(kind)
-        if paths:
-            yield pd.DataFrame({"path": paths, "json_type": types})
+        found = Counter(pair for text in batch["value"] for pair in document_paths(text))
+        if found:
+            yield pd.DataFrame(
+                {
+                    "path": [path.encode("utf-8", "replace").decode() for path, _ in found],
+                    "json_type": [kind for _, kind in found],
+                    "messages": list(found.values()),
+                }
+            )

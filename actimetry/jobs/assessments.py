@@ -132,3 +132,8 @@ def exam_attempts_landed(spark: SparkSession, folder: str) -> DataFrame:
 def exam_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """One row: ``schema``, the type that covers every message that is one JSON object."""
     return a.inferred_schema(_log(spark, folder))
+
+
+def exam_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts per exam and band of delay between their creation and their message."""
+    return a.late_arrivals(_log(spark, folder))

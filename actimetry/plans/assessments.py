@@ -13,11 +13,13 @@ analyses at that dataset, whose nested columns Parquet then prunes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actimetry.functions.jsonfns import (
     decoded_value,
+    is_one_object,
     is_parsed_object,
     parse_json_objects,
     parse_object,
@@ -200,13 +202,16 @@ def store_question_results_wide(attempts: DataFrame, path: str, n: int = 6) -> D
 
 
 def message_reconciliation(log: DataFrame) -> DataFrame:
-    """Messages against parsed and named attempts, in one pass over the topic."""
-    parsed_log = parse_once(log, parse_object(decoded_value(), prune_schema(ATTEMPT, ["exam_name", "user_exam_id"])))
+    """Messages against parsed and named attempts, in one pass over the topic; only a text is a name."""
+    # A variant keeps the JSON type, which a string column would lose.
+    schema = T.StructType([T.StructField("exam_name", T.VariantType()), T.StructField("user_exam_id", T.StringType())])
+    parsed_log = parse_once(log, parse_object(decoded_value(), schema))
+    named = F.schema_of_variant(F.col("doc.exam_name")) == "STRING"
     return parsed_log.withColumn("parsed", is_parsed_object(F.col("doc"))).agg(
         F.count(F.lit(1)).alias("message_count"),
         F.count_if(F.col("parsed")).alias("parsed_count"),
         F.count_if(~F.col("parsed")).alias("unparseable_count"),
-        F.count_if(F.col("parsed") & F.col("doc.exam_name").isNotNull()).alias("named_attempt_count"),
+        F.count_if(F.col("parsed") & named).alias("named_attempt_count"),
         F.count_distinct(F.when(F.col("parsed"), F.col("doc.user_exam_id"))).alias("distinct_user_exam_ids"),
     )
 
@@ -214,7 +219,25 @@ def message_reconciliation(log: DataFrame) -> DataFrame:
 def schema_discovery(log: DataFrame) -> DataFrame:
     """Every ``(path, json_type)`` found in messages that are one JSON object, with
     ``message_count``, the number of messages holding it."""
-    pairs = log.select(decoded_value().alias("value")).mapInPandas(
-        paths_in_batches, "path string, json_type string"
-    )
-    return pairs.groupBy("path", "json_type").agg(F.count(F.lit(1)).alias("message_count"))
+    text = F.when(F.is_valid_utf8(decoded_value()), decoded_value())
+    objects = log.select(text.alias("value")).where(is_one_object(F.col("value")))
+    pairs = objects.mapInPandas(paths_in_batches, "path string, json_type string, messages long")
+    return pairs.groupBy("path", "json_type").agg(F.sum("messages").alias("message_count"))
+
+
+def late_arrivals(log: DataFrame) -> DataFrame:
+    """Attempts per exam and band of delay between their creation and their message.
+
+    ``exam_share`` is the part of the exam's attempts in the band. A delay on
+    a bound belongs to the later band; an attempt without a creation time in
+    plain decimal seconds is ``unknown``.
+    """
+    attempts = parse_json_objects(log, prune_schema(ATTEMPT, ["exam_name", "keen_created_at"]), keep=("timestamp",))
+    created = F.when(F.col("keen_created_at").rlike(r"^[0-9]+(\.[0-9]+)?$"), F.col("keen_created_at").try_cast("decimal(38,9)"))
+    delay = F.unix_micros("timestamp").cast("decimal(38,9)") / 1_000_000 - created
+    band = F.when(delay.isNull(), "unknown").otherwise("7 days or more")
+    for hours, name in ((7 * 24, "1 to 7 days"), (24, "1 hour to 1 day"), (1, "under 1 hour")):
+        band = F.when(delay < hours * 3600, name).otherwise(band)
+    counted = attempts.groupBy("exam_name", band.alias("delay_band")).agg(F.count(F.lit(1)).alias("attempt_count"))
+    of_exam = F.sum("attempt_count").over(Window.partitionBy("exam_name"))
+    return counted.withColumn("exam_share", F.col("attempt_count") / of_exam)

@@ -9,12 +9,18 @@ That is two passes over the topic, as with Spark's own JSON inference.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actimetry.functions.jsonfns import decoded_value, is_one_object, parse_json_objects
 
 
+#: A quoted key (left as it is), or a type name; a key that reads like one is followed by a colon.
+TYPE_NAME = re.compile(r"`(?:[^`]|``)*`|(?<![^ <])(OBJECT|VOID)(?=[<,>]|$)")
+
+
 def inferred_schema(log: DataFrame) -> DataFrame:
     """One row: ``schema``, the merged type of every message that is one JSON object."""
     doc = F.try_parse_json(decoded_value())
@@ -30,7 +36,8 @@ def struct_ddl(variant_schema: str) -> str:
     Objects become structs; a key that only ever held JSON null becomes a
     string; mixed types stay ``VARIANT``.
     """
-    return variant_schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    spark_types = {"OBJECT": "STRUCT", "VOID": "STRING"}
+    return TYPE_NAME.sub(lambda found: spark_types.get(found[1], found[0]), variant_schema)
 
 
 def read_json_inferred(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -64,7 +64,7 @@ def test_attempt_counts(spark, exam_log):
     assert a.attempt_count(attempts).first()[0] == 6
     assert a.distinct_exam_count(attempts).first()[0] == 3
     per_exam = [tuple(r) for r in a.attempts_per_exam(attempts).collect()]
-    assert per_exam == [("Geometry", 3), ("Algebra", 2), (None, 0), ("Logic", 1)] or per_exam[0] == ("Geometry", 3)
+    assert per_exam == [("Geometry", 3), ("Algebra", 2), ("Logic", 1), (None, 0)]
     assert [tuple(r) for r in a.most_common_exams(attempts).collect()] == [("Geometry", 3)]
     assert [tuple(r) for r in a.least_common_exams(attempts).collect()] == [(None, 0)]
     assert [tuple(r) for r in a.attempts_for_exam(attempts, "Algebra").collect()] == [("Algebra", 2)]
