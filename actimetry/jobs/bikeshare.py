@@ -202,3 +202,8 @@ def unmatched_station_references(spark: SparkSession, folder: str) -> DataFrame:
     return b.unmatched_station_references(
         _trips(spark, folder), _status(spark, folder), _stations(spark, folder)
     )
+
+
+def route_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per route and UTC start hour over trips that start on a weekday."""
+    return b.route_flow_by_hour(_trips(spark, folder))

@@ -6,7 +6,6 @@ WITH r AS (
 SELECT r1.a AS start_station_name, r1.b AS via_station_name, r2.b AS end_station_name,
        (r1.n + r2.n) / 2.0 AS commuter_trips_count
 FROM r r1 JOIN r r2 ON r1.b = r2.a
-WHERE r1.a IS NOT NULL AND r2.b IS NOT NULL
 ORDER BY commuter_trips_count DESC, start_station_name ASC NULLS FIRST,
          via_station_name ASC NULLS FIRST, end_station_name ASC NULLS FIRST
 LIMIT 5

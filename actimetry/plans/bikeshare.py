@@ -337,10 +337,17 @@ def top_cross_region_routes(trips: DataFrame, stations: DataFrame, k: int = 5) -
     return _region_routes(trips, stations, False, k, "number_of_commuter_trips")
 
 
+def route_flow_by_hour(trips: DataFrame) -> DataFrame:
+    """Trips per route and UTC start hour over trips that start on a weekday, the input of a rebalancing plan."""
+    weekday = trips.where(is_weekday("start_date"))
+    return weekday.groupBy(*ROUTE, utc_hour("start_date").cast("int").alias("start_hour")).agg(_count_rows("trip_count"))
+
+
 def two_leg_routes(trips: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` journeys A→B→C scored by the mean trip count of A→B and B→C.
 
-    Legs need not share a rider or a time; A→B→A and self-loops count. Only
+    Legs need not share a rider or a time; A→B→A and self-loops count. The
+    station between must have a name; the others may be NULL, and sort first. Only
     the ``k`` best incoming and ``k`` best outgoing routes of each via station
     can appear in the answer: if an incoming route A→B is not among B's k best
     (count, then start name), k other routes into B beat it with every
@@ -349,28 +356,26 @@ def two_leg_routes(trips: DataFrame, k: int = 5) -> DataFrame:
     most k² triples per via station, instead of in-degree × out-degree, and
     the result is exact.
     """
-    per_route = trips.groupBy(*ROUTE).agg(_count_rows("n")).where(
-        F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull()
-    )
+    per_route = trips.groupBy(*ROUTE).agg(_count_rows("n"))
     first_legs = top_k_per_group(
-        per_route.select(
+        per_route.where(F.col(ROUTE[1]).isNotNull()).select(
             F.col(ROUTE[0]).alias("start_station_name"),
             F.col(ROUTE[1]).alias("via_station_name"),
             F.col("n").alias("n1"),
         ),
         k,
         ["via_station_name"],
-        [F.desc("n1"), F.asc("start_station_name")],
+        [F.desc("n1"), F.asc_nulls_first("start_station_name")],
     )
     second_legs = top_k_per_group(
-        per_route.select(
+        per_route.where(F.col(ROUTE[0]).isNotNull()).select(
             F.col(ROUTE[0]).alias("via_station_name"),
             F.col(ROUTE[1]).alias("end_station_name"),
             F.col("n").alias("n2"),
         ),
         k,
         ["via_station_name"],
-        [F.desc("n2"), F.asc("end_station_name")],
+        [F.desc("n2"), F.asc_nulls_first("end_station_name")],
     )
     triples = first_legs.join(second_legs, "via_station_name").select(
         "start_station_name",
