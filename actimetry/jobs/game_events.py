@@ -29,10 +29,16 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return g.timed_events(_log(spark, folder))
 
 
+def _stored_once(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """``events`` written and read back, for jobs that both publish and return them."""
+    path = fresh_location(spark, "emitted-events")
+    events.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def game_event_logging(spark: SparkSession, folder: str) -> DataFrame:
     """Events emitted by the logged requests, also published as JSON messages to a new events-topic archive."""
-    requests = read_table(spark, folder, GAME_REQUESTS)
-    events = g.requests_to_events(requests)
+    events = _stored_once(spark, g.requests_to_events(read_table(spark, folder, GAME_REQUESTS)))
     publish_messages(
         g.event_messages(events), EVENTS_TOPIC, parquet_path=fresh_location(spark, "events-topic")
     )
@@ -41,8 +47,7 @@ def game_event_logging(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_simple_event_logging(spark: SparkSession, folder: str) -> DataFrame:
     """Events of the two-route API variant, also published to a new events-topic archive."""
-    requests = read_table(spark, folder, GAME_REQUESTS)
-    events = g.requests_to_simple_events(requests)
+    events = _stored_once(spark, g.requests_to_simple_events(read_table(spark, folder, GAME_REQUESTS)))
     publish_messages(
         g.event_messages(events), EVENTS_TOPIC, parquet_path=fresh_location(spark, "events-topic")
     )
@@ -129,6 +134,13 @@ def activity_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return g.activity_frequency(_events(spark, folder))
 
 
+def player_summaries_from_landed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """What each player did, by SQL over the landed all-events dataset (landed first, so the job stands alone)."""
+    path = fresh_location(spark, "all_events")
+    g.land_enriched_events(_log(spark, folder), path)
+    return g.player_summaries(spark, path)
+
+
 def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Messages holding each top-level key, over messages that are one JSON object."""
     return g.key_inventory(_log(spark, folder))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actimetry.functions.jsonfns import (
@@ -69,6 +69,20 @@ TYPE_DATASETS = {
 
 DEFAULT_HOST = "player7.netwave.example"
 
+PLAYER_SUMMARIES = """
+WITH counted AS (
+  SELECT Host, event_type, item, item_type, count(*) AS frequency
+  FROM all_events GROUP BY Host, event_type, item, item_type
+)
+SELECT Host,
+       sum(frequency) AS event_count,
+       transform(sort_array(collect_set(struct(event_type))), x -> x.event_type) AS event_types,
+       sort_array(collect_set(struct(item, item_type))) AS items,
+       sort_array(collect_list(struct(event_type, item, item_type, frequency)) FILTER (
+         WHERE event_type IS NOT NULL AND item IS NOT NULL AND item_type IS NOT NULL)) AS activities
+FROM counted GROUP BY Host
+"""
+
 # Actions on an item that a later delete of the same item can cancel.
 CANCELLABLE = ("purchase", "upgrade", "sell", "ditch")
 
@@ -193,25 +207,17 @@ def split_events_by_type(events: DataFrame, root: str, datasets: Mapping[str, st
 
     One pass writes every subset (``root/dataset=<name>``, partitioned by the
     dataset name); the static overwrite first clears ``root``, so a type that
-    disappears leaves no stale rows. An empty subset still gets its folder
-    with the schema. Events of other types (``delete``, compound old-shape
+    disappears leaves no stale rows. Every subset gets a file with the schema
+    alone, so an empty one exists too. Events of other types (``delete``, compound old-shape
     types, NULL) go nowhere. Returns the datasets read back, ``dataset`` first.
     """
     typed = _typed(events, datasets)
-    typed.write.mode("overwrite").partitionBy("dataset").parquet(root)
+    # Static, whatever the session says: a dynamic overwrite keeps folders that get no rows.
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(root)
     spark = events.sparkSession
-    # The file listing (no job) tells which subsets got rows; each empty one
-    # gets a schema-only file so that it still exists as a dataset.
-    written = {
-        part.split("=", 1)[1]
-        for path in spark.read.schema(typed.schema).parquet(root).inputFiles()
-        for part in path.split("/")
-        if part.startswith("dataset=")
-    }
     empty = spark.createDataFrame([], events.schema)
     for name in datasets.values():
-        if name not in written:
-            empty.write.mode("append").parquet(f"{root}/dataset={name}")
+        empty.write.mode("append").parquet(f"{root}/dataset={name}")
     stored = spark.read.schema(typed.schema).parquet(root)
     return stored.select("dataset", *events.columns)
 
@@ -287,6 +293,19 @@ def key_inventory(log: DataFrame) -> DataFrame:
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("message_count"))
 
 
+def player_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """What each player did, from the all-events dataset at ``path``.
+
+    The dataset is offered to SQL as the view ``all_events``. One row for each
+    ``Host`` (events without one form a row): its events, its distinct event
+    types and items, and how often each complete activity occurred. Lists are
+    in ascending order, NULL first.
+    """
+    spark.read.parquet(path).createOrReplaceTempView("all_events")
+    # Equal activities are counted first, so a busy player brings few rows to its list.
+    return spark.sql(PLAYER_SUMMARIES)
+
+
 # ------------------------------------------------------------- applying deletes
 
 

@@ -1,9 +1,8 @@
 """Where jobs put the datasets they write when the caller names no path.
 
 Outputs go under the shared folder the cluster names in
-``spark.checkpoint.dir`` (every executor and the driver can reach it), or
-under the warehouse folder when no checkpoint folder is set, in a new
-sub-folder per run, never on a machine-local temporary disk.
+``spark.checkpoint.dir`` (every executor and the driver can reach it), in a new
+sub-folder per run, never on a machine-local disk.
 """
 
 from __future__ import annotations
@@ -17,15 +16,13 @@ OUTPUT_FOLDER = "actimetry-output"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, else its warehouse folder."""
+    """The session's shared checkpoint folder; an error without one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:  # sessions without a local SparkContext (Spark Connect)
             root = None
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root

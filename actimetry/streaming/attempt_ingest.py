@@ -11,11 +11,12 @@ the checkpoint neither loses nor repeats a message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from actimetry.functions.jsonfns import parse_json_objects
-from actimetry.schemas import ATTEMPT
-from actimetry.streaming.batches import BATCH_COLUMN, write_batch
+from actimetry.schemas import ATTEMPT, ENVELOPE
+from actimetry.streaming.batches import write_batch
 
 
 def start_attempt_ingest(log: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -30,5 +31,6 @@ def start_attempt_ingest(log: DataFrame, path: str, checkpoint: str, available_n
 
 
 def read_landed_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """The landed attempts, one row per message, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    """The landed attempts, one row per message, without the batch column; none if no message was an attempt."""
+    envelope = [field for field in ENVELOPE if field.name in ("partition", "offset")]
+    return spark.read.schema(T.StructType([*envelope, *ATTEMPT.fields])).parquet(path)

@@ -23,7 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from actimetry.plans.game_events import ENRICHED_COLUMNS, TYPE_DATASETS, parse_events
 from actimetry.schemas import ENVELOPE
 from actimetry.streaming.batches import write_batch
+
 INGESTED_COLUMNS = ("partition", "offset", *ENRICHED_COLUMNS)
+INGESTED_SCHEMA = "partition int, offset bigint, " + ", ".join(f"`{name}` string" for name in ENRICHED_COLUMNS)
 
 
 def read_topic_stream(
@@ -109,5 +111,5 @@ def start_event_ingest(
 
 
 def read_ingested(spark: SparkSession, all_events: str) -> DataFrame:
-    """The landed events, one row per message, without the batch column."""
-    return spark.read.parquet(all_events).select(*INGESTED_COLUMNS)
+    """The landed events, one row per message, without the batch column; none if no message was an event."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(all_events).select(*INGESTED_COLUMNS)
