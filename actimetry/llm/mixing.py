@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actimetry.llm.text import carried, stored, word_count
+from actimetry.llm.text import carried, joinable, stored, word_count
 
 #: Four levels of 4,096 buckets: a bucket of the last level holds one document of 2**48.
 HASH_BITS = 48
@@ -101,7 +101,7 @@ def budget_thresholds(rows: DataFrame, buckets: DataFrame, budgets: DataFrame) -
         budgets = found.select(F.col("of").alias("source"), F.col("left").alias("budget"))
         inside = F.col("source").eqNullSafe(F.col("of")) & (_bucket("hash", level) == F.col("at"))
         # One bucket in 4,096 goes on to the next level.
-        rows = stored(rows.join(found, inside).select("source", "hash", "size"))
+        rows = stored(rows.join(joinable(found), inside).select("source", "hash", "size"))
     return found.select("of", (F.col("at") + F.when(F.col("left") * 2 >= F.col("at_size"), 1).otherwise(0)).alias("threshold"))
 
 
@@ -143,11 +143,14 @@ def mix(
         )
     )
     thresholds = budget_thresholds(rows, buckets, targets.select("source", "budget"))
-    plan = targets.join(thresholds, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("mixed"), "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")
+    threshold = F.coalesce("threshold", F.lit(0)).alias("threshold")
+    plan = stored(
+        targets.join(thresholds, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            F.col("source").alias("mixed"), "source_size", "target", "whole", threshold
+        )
     )
     copies = F.col("whole") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("mixed"))).select(
+    return sized.join(joinable(plan), F.col("source").eqNullSafe(F.col("mixed"))).select(
         "row.*", "size", "source_size", "target", F.least(copies, F.lit(max_repeats)).cast("int").alias("copies")
     )
 

@@ -31,6 +31,11 @@ def carried(rows: DataFrame, *added: str) -> Column:
     return F.struct(*kept or [F.lit(None).alias("_none")]).alias("row")
 
 
+def joinable(rows: DataFrame, most: int = 100_000) -> DataFrame:
+    """Stored ``rows`` to join with a large table: broadcast if there are at most ``most``, else left to Spark."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to the session's checkpoint folder, so later steps read them instead of repeating work.
 
