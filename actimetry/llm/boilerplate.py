@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actimetry.llm.text import carried
+from actimetry.llm.text import carried, stored
 
+#: Boilerplate lines of all sites, eight bytes each, up to which they are broadcast; beyond, Spark picks the join.
+MOST_BROADCAST = 2_000_000
 #: Elements whose content is never text on the page, and comments.
 UNSEEN = r"(?is)<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 #: Tags that start a new line.
@@ -62,13 +64,16 @@ def drop_site_lines(
         split.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("holding"))
     )
     totals = split.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
-    repeated = (
+    repeated = stored(
         counted.where(F.col("holding") >= least_pages)
         .join(totals, F.col("site").eqNullSafe(F.col("of")))
         .where(F.col("holding") > F.col("total") * most_share)
         .groupBy("of")
         .agg(F.collect_list("line").alias("repeated"))
     )
+    lines_in_all = repeated.agg(F.sum(F.size("repeated"))).first()[0] or 0
+    if lines_in_all <= MOST_BROADCAST:
+        repeated = F.broadcast(repeated)
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("repeated", F.xxhash64(line)), F.lit(False)))
     return (
         split.join(repeated, F.col("site").eqNullSafe(F.col("of")), "left")
