@@ -12,6 +12,7 @@ from actimetry.plans import assessments as a
 from actimetry.plans import bikeshare as b
 from actimetry.plans import game_events as g
 from actimetry.schemas import ENVELOPE
+from actimetry.sources.json_arrays import split_json_array_lines, split_json_arrays
 from actimetry.sources.json_inference import read_json_inferred, struct_ddl
 from actimetry.streaming.game_ingest import read_ingested
 
@@ -110,3 +111,24 @@ def test_late_arrivals_by_band(spark):
     assert found == {
         "under 1 hour": (3, 3 / 7), "1 hour to 1 day": (1, 1 / 7), "1 to 7 days": (1, 1 / 7), "7 days or more": (1, 1 / 7), "unknown": (1, 1 / 7)
     }
+
+
+def test_array_with_one_object_per_line_is_read_by_several_tasks(spark, scratch):
+    objects = [json.dumps({"b": i, "a": ["]", "x" * 50]}) for i in range(2000)]
+    with open(os.path.join(scratch, "array.json"), "w") as file:
+        file.write("[" + "\n,".join(objects) + "]\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = split_json_array_lines(spark, scratch)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, split_json_arrays(spark, scratch).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_line_that_is_no_object_fails_or_is_skipped(spark, scratch):
+    with open(os.path.join(scratch, "array.json"), "w") as file:
+        file.write('[\n{"a":1},\n{"a":\n]\n')
+    assert split_json_array_lines(spark, scratch, strict=False).count() == 1
+    with pytest.raises(Exception, match="not one object"):
+        split_json_array_lines(spark, scratch).collect()
