@@ -158,4 +158,6 @@ def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_delete_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For every delete of a player's item, the action it cancelled, if any."""
-    return g.delete_audit(g.stage_events(g.message_events(_log(spark, folder))))
+    # Only events that take part, and the columns the audit reads, are stored.
+    events = g.item_events(g.message_events(_log(spark, folder))).drop("Accept", "User_Agent")
+    return g.delete_audit(g.stage_events(events))

@@ -335,6 +335,16 @@ def stage_events(events: DataFrame) -> DataFrame:
     return spark.read.parquet(staged)
 
 
+def item_events(events: DataFrame) -> DataFrame:
+    """Deletes, and the actions they can cancel: events of a known player and item."""
+    return events.where(
+        F.col("Host").isNotNull()
+        & F.col("item").isNotNull()
+        & F.col("item_type").isNotNull()
+        & F.col("event_type").isin("delete", *CANCELLABLE)
+    )
+
+
 def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> DataFrame:
     """Item actions of :func:`message_events` with ``cancelled``: whether a later delete undid it.
 
@@ -349,12 +359,9 @@ def mark_cancelled_actions(events: DataFrame, chunks: int | None = None) -> Data
     players across tasks.
     """
     keys = ["Host", "item", "item_type"]
-    matchable = events.where(
-        F.col("Host").isNotNull()
-        & F.col("item").isNotNull()
-        & F.col("item_type").isNotNull()
-        & F.col("event_type").isin("delete", *CANCELLABLE)
-    ).withColumn("_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1)))
+    matchable = item_events(events).withColumn(
+        "_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1))
+    )
     scanned = keyed_prefix_scan(matchable, keys, ["event_time", "topic", "partition", "offset"], "_step", chunks)
     actions = scanned.where(F.col("_step") == 1)
     return actions.select(
@@ -395,12 +402,9 @@ def delete_audit(events: DataFrame, chunks: int | None = None) -> DataFrame:
     """
     keys = ["Host", "item", "item_type"]
     order = ["event_time", "topic", "partition", "offset"]
-    matchable = events.where(
-        F.col("Host").isNotNull()
-        & F.col("item").isNotNull()
-        & F.col("item_type").isNotNull()
-        & F.col("event_type").isin("delete", *CANCELLABLE)
-    ).withColumn("_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1)))
+    matchable = item_events(events).withColumn(
+        "_step", F.when(F.col("event_type") == "delete", F.lit(-1)).otherwise(F.lit(1))
+    )
     scanned = keyed_prefix_scan(matchable, keys, order, "_step", chunks)
     is_delete = F.col("_step") == -1
     levelled = scanned.select(
