@@ -207,3 +207,13 @@ def unmatched_station_references(spark: SparkSession, folder: str) -> DataFrame:
 def route_flow_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per route and UTC start hour over trips that start on a weekday."""
     return b.route_flow_by_hour(_trips(spark, folder))
+
+
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every separate outage of a station, empty or full, with its start, end and observations."""
+    return b.station_outages(_status(spark, folder))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected departures of every station in each hour of the last four weeks, from the trips before them."""
+    return b.station_demand_forecast(_trips(spark, folder), days=28)

@@ -141,6 +141,11 @@ def player_summaries_from_landed_events(spark: SparkSession, folder: str) -> Dat
     return g.player_summaries(spark, path)
 
 
+def game_player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's sessions of play, with pauses of at most 30 minutes."""
+    return g.player_sessions(g.message_events(_log(spark, folder)), gap_minutes=30)
+
+
 def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Messages holding each top-level key, over messages that are one JSON object."""
     return g.key_inventory(_log(spark, folder))

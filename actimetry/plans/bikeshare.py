@@ -31,19 +31,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actimetry.functions.timeparts import (
+    MICROS_PER_HOUR,
     clock_seconds,
     fractional_hour,
     is_weekday,
     is_weekend,
     seconds_of_day,
+    utc_day_number,
     utc_hour,
 )
 from actimetry.operators.histogram import equal_width_histogram
 from actimetry.operators.ranking import rows_at_extreme, top_k, top_k_per_group
+from actimetry.operators.runs import merge_successive
 from actimetry.operators.shares import percentage_expr
 from actimetry.sinks.datasets import export_csv
 
@@ -519,3 +522,67 @@ def unmatched_station_references(trips: DataFrame, status: DataFrame, stations:
         .unionByName(per_id(trips, "end_station_id", "trips.end"))
         .unionByName(per_id(status, "station_id", "status"))
     )
+
+
+def station_outages(status: DataFrame) -> DataFrame:
+    """Every outage of a station: a longest run of observations without bikes (``empty``) or docks (``full``).
+
+    An outage ends with the station's next observation after the run, NULL if
+    there is none yet. Rows of one station and time are one observation, an
+    outage if any of them is. NULL counts say nothing. Runs are built within
+    each day first, so a station that reports often is spread over tasks.
+    """
+    kinds = F.array(
+        F.struct(F.lit("empty").alias("kind"), (F.col("bikes_available") == 0).alias("out")),
+        F.struct(F.lit("full").alias("kind"), (F.col("docks_available") == 0).alias("out")),
+    )
+    observations = (
+        status.select("station_id", "time", F.inline(kinds))
+        .where(F.col("out").isNotNull())
+        .groupBy("station_id", "kind", F.col("time").alias("first"))
+        .agg(F.max("out").alias("out"))
+        .select("*", F.col("first").alias("last"), utc_day_number("first").alias("day"), F.lit(1).alias("n"))
+    )
+    key = ["station_id", "kind"]
+    runs = observations
+    for keys in ([*key, "day"], key):
+        runs = merge_successive(runs, keys, lambda before: before("out") == F.col("out"), ["n"], ["out"])
+    ended = F.lead("first").over(Window.partitionBy(*key).orderBy("first"))
+    return (
+        runs.withColumn("outage_end", ended)
+        .where("out")
+        .select(*key, F.col("first").alias("outage_start"), "outage_end", F.col("n").alias("observation_count"))
+    )
+
+
+def station_demand_forecast(trips: DataFrame, days: int = 28) -> DataFrame:
+    """Expected departures of every station in each hour of the last ``days`` days of the table.
+
+    Only trips that start before those days teach the forecast. It is the
+    station's average number of departures in that hour of the day, over days
+    of the same kind (Monday to Friday, or weekend).
+    """
+    started = trips.select(F.col("start_station_id").alias("station_id"), F.col("start_date").alias("at"))
+    first, last = started.agg(F.min(utc_day_number("at")), F.max(utc_day_number("at"))).first()
+    begin = 0 if last is None else last - days + 1
+    learned = range(begin if first is None else first, begin)
+    # Day 0 was a Thursday, so days 2 and 3 of each week from it are the weekend.
+    weekend_days = sum(day % 7 in (2, 3) for day in learned)
+    kinds = F.struct(is_weekend("at").alias("weekend"), utc_hour("at").alias("hour"))
+    stations = (
+        started.where((utc_day_number("at") < begin) & F.col("station_id").isNotNull())
+        .groupBy("station_id", kinds.alias("kind"))
+        .agg(_count_rows("departures"))
+        # At most 48 entries for each station.
+        .groupBy("station_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "departures"))).alias("departures"))
+    )
+    hours = F.transform(
+        F.sequence(F.lit(begin * 24), F.lit((begin + days) * 24 - 1)),
+        lambda hour: F.timestamp_micros(hour.cast("long") * MICROS_PER_HOUR),
+    )
+    of_kind = F.when(is_weekend("at"), F.lit(weekend_days)).otherwise(F.lit(len(learned) - weekend_days))
+    expected = F.try_divide(F.try_element_at("departures", kinds).cast("double"), of_kind)
+    return stations.select("station_id", "departures", F.explode(hours).alias("at")).select(
+        "station_id", F.col("at").alias("hour_start"), F.coalesce(expected, F.lit(0.0)).alias("expected_departures")
+    )

@@ -29,8 +29,9 @@ from actimetry.functions.jsonfns import (
     to_json_with_nulls,
     top_level_keys,
 )
-from actimetry.functions.timeparts import utc_text
+from actimetry.functions.timeparts import MICROS_PER_MINUTE, utc_text
 from actimetry.operators.profile import profile_columns
+from actimetry.operators.runs import merge_successive
 from actimetry.operators.scans import keyed_last_before, keyed_prefix_scan
 from actimetry.schemas import GAME_EVENT
 from actimetry.sinks.datasets import create_external_table, overwrite_parquet
@@ -306,6 +307,37 @@ def player_summaries(spark: SparkSession, path: str) -> DataFrame:
     return spark.sql(PLAYER_SUMMARIES)
 
 
+def player_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of play of every ``Host``: its events with at most ``gap_minutes`` from one to the next.
+
+    ``events`` are those of :func:`message_events`. ``action_count`` leaves out
+    events without a type and ``default`` hits. Events within one gap-long slot
+    of the clock always share a session, so they are summed first: however
+    busy a player is, ordering sees one row for each slot.
+    """
+    gap = gap_minutes * MICROS_PER_MINUTE
+    at = F.unix_micros("event_time")
+    slots = (
+        events.where(F.col("Host").isNotNull())
+        .groupBy("Host", F.floor(at / gap).alias("slot"))
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count(F.lit(1)).alias("event_count"),
+            F.count_if(F.col("event_type") != "default").alias("action_count"),
+        )
+    )
+    sessions = merge_successive(
+        slots,
+        ["Host"],
+        lambda before: F.unix_micros("first") - F.unix_micros(before("last")) <= gap,
+        ["event_count", "action_count"],
+    )
+    return sessions.select(
+        "Host", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "event_count", "action_count"
+    )
+
+
 # ------------------------------------------------------------- applying deletes
 
 

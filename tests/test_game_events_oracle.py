@@ -24,6 +24,7 @@ NAMES = [
     "game_simple_event_logging",
     "game_delete_application",
     "game_delete_audit",
+    "game_player_sessions",
 ]
 
 
