@@ -137,3 +137,19 @@ def exam_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 def exam_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts per exam and band of delay between their creation and their message."""
     return a.late_arrivals(_log(spark, folder))
+
+
+def exam_question_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How hard every exam question is, and how well it separates strong from weak exam takers."""
+    return a.question_quality(
+        _attempts(spark, folder, NAME, "sequences.questions.id", "sequences.questions.user_result")
+    )
+
+
+def exam_attempts_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """A new typed table with one row per exam attempt; unusable messages are stored beside it."""
+    return a.curate_attempts(
+        _log(spark, folder),
+        fresh_location(spark, "exam_attempts_curated"),
+        fresh_location(spark, "exam_messages_set_aside"),
+    )

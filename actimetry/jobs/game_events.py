@@ -64,6 +64,14 @@ def game_events_enrich_land(spark: SparkSession, folder: str) -> DataFrame:
     return g.land_enriched_events(_log(spark, folder), fresh_location(spark, "all_events"))
 
 
+def game_events_all_keys_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every event with all payload keys of the topic as columns; returns them read back."""
+    # A session of its own leaves the caller's settings alone.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return g.land_all_keys(_log(exact, folder), fresh_location(spark, "all_keys"))
+
+
 def game_events_split_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Store the enriched events of each type as its own dataset under a new folder; returns them read back."""
     events = g.enrich_events(g.timed_events(_log(spark, folder)))

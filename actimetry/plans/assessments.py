@@ -13,7 +13,7 @@ analyses at that dataset, whose nested columns Parquet then prunes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,3 +241,100 @@ def late_arrivals(log: DataFrame) -> DataFrame:
     counted = attempts.groupBy("exam_name", band.alias("delay_band")).agg(F.count(F.lit(1)).alias("attempt_count"))
     of_exam = F.sum("attempt_count").over(Window.partitionBy("exam_name"))
     return counted.withColumn("exam_share", F.col("attempt_count") / of_exam)
+
+
+def question_quality(attempts: DataFrame) -> DataFrame:
+    """How hard every question of an exam is, and whether strong exam takers get it right.
+
+    ``correct_share`` is the part of right answers. An answer's rest score is
+    the share of right ones among the attempt's other answers; its mean over
+    right and over wrong answers tells whether the question separates strong
+    from weak attempts. Rest scores are computed inside each attempt, so only
+    sums per question are shuffled.
+    """
+    right = lambda answer: F.coalesce(answer["user_result"] == "correct", F.lit(False))
+    answers = attempts.select(
+        "exam_name", F.filter("sequences.questions", lambda answer: answer.isNotNull()).alias("answers")
+    ).select(
+        "exam_name",
+        F.size("answers").alias("answered"),
+        F.size(F.filter("answers", right)).alias("all_right"),
+        F.explode("answers").alias("answer"),
+    )
+    own = F.col("right").cast("int")
+    rest = F.when(F.col("answered") > 1, (F.col("all_right") - own) / (F.col("answered") - 1))
+    return (
+        answers.where(F.col("answer.id").isNotNull())
+        .withColumn("right", right(F.col("answer")))
+        .groupBy("exam_name", F.col("answer.id").alias("question_id"))
+        .agg(
+            F.count(F.lit(1)).alias("answer_count"),
+            F.avg(own).alias("correct_share"),
+            F.avg(F.when(F.col("right"), rest)).alias("rest_score_if_right"),
+            F.avg(F.when(~F.col("right"), rest)).alias("rest_score_if_wrong"),
+        )
+    )
+
+
+#: The last microsecond that dates of four-digit years can hold.
+LAST_MICROS = 253_402_300_799_999_999
+
+
+def _epoch_time(text: Column) -> Column:
+    """Decimal epoch seconds as a timestamp, cut to microseconds; NULL for other text."""
+    parts = r"^(\d{1,12})(?:\.(\d+))?$"
+    fraction = F.rpad(F.substring(F.regexp_extract(text, parts, 2), 1, 6), 6, "0")
+    micros = F.concat(F.regexp_extract(text, parts, 1), fraction).try_cast("long")
+    return F.when(text.rlike(parts) & (micros <= LAST_MICROS), F.timestamp_micros(micros))
+
+
+def _utc_time(text: Column) -> Column:
+    """Text such as ``2024-01-06T14:04:46.117Z`` as a timestamp; NULL for other text."""
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z$"), text.try_cast("timestamp"))
+
+
+def curate_attempts(log: DataFrame, path: str, set_aside_path: str) -> DataFrame:
+    """Store one typed row per ``user_exam_id`` at ``path``, and the messages without one at ``set_aside_path``.
+
+    Of redelivered copies the earliest counts (by message time, then partition
+    and offset); ``delivery_count`` tells how many there were. Values that
+    can't be read as their type are NULL. Messages set aside keep partition,
+    offset and their bytes. Both datasets are new; the first is returned read back.
+    """
+    fields = [f for f in ATTEMPT.fields if f.name not in ("sequences", "user_exam_id")]
+    # As a variant the id keeps its JSON type: only a text is an id.
+    schema = T.StructType([*fields, T.StructField("user_exam_id", T.VariantType())])
+
+    def user_exam_id(doc: str) -> Column:
+        value = F.col(f"{doc}.user_exam_id")
+        return F.when(F.schema_of_variant(value) == "STRING", F.nullif(F.try_variant_get(value, "$", "string"), F.lit("")))
+
+    place = ("partition", "offset")
+    ids = T.StructType([schema["user_exam_id"]])
+    unusable = parse_once(log, parse_object(decoded_value(), ids), (*place, "value")).where(user_exam_id("doc").isNull())
+    write_new_parquet(unusable.select(*place, "value"), set_aside_path)
+
+    copies = parse_once(log, parse_object(decoded_value(), schema), ("timestamp", *place)).select(
+        user_exam_id("doc").alias("user_exam_id"),
+        F.struct("timestamp", *place).alias("arrival"),
+        F.struct(*[F.col(f"doc.{f.name}") for f in fields]).alias("doc"),
+    )
+    first = (
+        copies.where(F.col("user_exam_id").isNotNull())
+        .groupBy("user_exam_id")
+        .agg(F.min_by(F.struct("arrival", "doc"), "arrival").alias("first"), F.count(F.lit(1)).alias("delivery_count"))
+        .select("user_exam_id", "first.doc.*", F.col("first.arrival.timestamp").alias("arrived_at"), "delivery_count")
+    )
+    whole = F.regexp_extract("max_attempts", r"^(-?\d+)(?:\.0+)?$", 1)
+    curated = first.select(
+        "user_exam_id",
+        "base_exam_id",
+        "exam_name",
+        _utc_time(F.col("started_at")).alias("started_at"),
+        _epoch_time(F.col("keen_created_at")).alias("created_at"),
+        "arrived_at",
+        whole.try_cast("int").alias("max_attempts"),
+        F.when(F.col("certification").isin("true", "false"), F.col("certification") == "true").alias("certification"),
+        "delivery_count",
+    )
+    return write_new_parquet(curated, path)

@@ -20,11 +20,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actimetry.functions.jsonfns import (
     decoded_value,
     merge_maps,
     parse_json_objects,
+    parse_object,
+    parse_once,
     set_json_field,
     to_json_with_nulls,
     top_level_keys,
@@ -196,6 +199,36 @@ def land_enriched_events(log: DataFrame, path: str) -> DataFrame:
     return overwrite_parquet(enrich_events(timed_events(log)), path)
 
 
+def land_all_keys(log: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with every event, one column for each payload key that the topic carries.
+
+    The keys come from the messages themselves, so headers that nobody foresaw
+    are kept. Values other than text are stored as JSON text; the last value of
+    a repeated key counts; a payload key ``timestamp`` gives way to the message
+    time. Returns ``partition``, ``offset``, ``timestamp`` and the map ``event`` of
+    what each event holds, read back. Keys may differ only in case, so the
+    session of ``log`` must have ``spark.sql.caseSensitive`` set.
+    """
+    found = key_inventory(log).where(F.col("key_name") != "timestamp").orderBy("key_name")
+    keys = [r.key_name for r in found.collect()]
+    # The envelope's own columns stay in a struct, whose name no key has.
+    envelope = "message"
+    while envelope in keys:
+        envelope = f"_{envelope}"
+    place = ("partition", "offset")
+    schema = T.StructType([T.StructField(key, T.StringType()) for key in keys])
+    events = parse_once(log, parse_object(decoded_value(), schema), ("timestamp", *place)).where(F.col("doc").isNotNull())
+    columns = [F.struct(*place).alias(envelope), utc_text("timestamp").alias("timestamp")]
+    stored = overwrite_parquet(events.select(*columns, *(["doc.*"] if keys else [])), path)
+    entries = [F.struct(F.lit(key).alias("key"), F.col(_quoted(key)).alias("value")) for key in keys]
+    event = F.map_from_entries(F.filter(F.array(*entries), lambda entry: entry["value"].isNotNull())) if keys else F.create_map()
+    return stored.select(f"{envelope}.*", "timestamp", event.cast("map<string,string>").alias("event"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _typed(events: DataFrame, datasets: Mapping[str, str]) -> DataFrame:
     names = F.create_map(*[F.lit(x) for pair in datasets.items() for x in pair])
     return events.where(F.col("event_type").isin(*datasets)).select(

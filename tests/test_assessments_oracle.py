@@ -23,6 +23,8 @@ NAMES = [
     "exam_message_reconciliation",
     "exam_schema_discovery",
     "exam_topic_peek",
+    "exam_question_quality",
+    "exam_attempts_curated",
 ]
 
 

@@ -260,3 +260,52 @@ def test_json_array_files_strict_and_lenient(spark, scratch):
     assert split_json_arrays(spark, scratch, strict=False).count() == 2
     with pytest.raises(Exception):
         split_json_arrays(spark, scratch).collect()
+
+
+def test_curated_attempts_and_messages_set_aside(spark, scratch):
+    # Made-up attempts: a copy, odd values, ids that are no text, and a broken message.
+    full = {"user_exam_id": "u1", "keen_created_at": "1704549886.1234567", "started_at": "2024-01-06T14:04:46.117Z", "max_attempts": "2.0", "certification": "false"}
+    odd = {"user_exam_id": "u2", "keen_created_at": "soon", "started_at": "2024-13-41T00:00:00Z", "max_attempts": "1.5", "certification": "no"}
+    values = [json.dumps(full), json.dumps(full | {"exam_name": "later copy"}), json.dumps(odd), '{"user_exam_id": 5}', '{"user_exam_id": ""}', "{", None]
+    log = envelope(spark, values)
+    found = {r.user_exam_id: r for r in a.curate_attempts(log, f"{scratch}/curated", f"{scratch}/aside").collect()}
+    assert sorted(found) == ["u1", "u2"]
+    first = spark.read.parquet(f"{scratch}/curated").where("user_exam_id = 'u1'")
+    assert first.select(F.unix_micros("created_at"), F.unix_micros("started_at")).first()[:] == (1704549886123456, 1704549886117000)
+    assert (found["u1"].exam_name, found["u1"].max_attempts, found["u1"].certification, found["u1"].delivery_count) == (None, 2, False, 2)
+    assert found["u2"][3:5] == (None, None) and found["u2"][6:] == (None, None, 1)
+    aside = {r.offset: r.value for r in spark.read.parquet(f"{scratch}/aside").collect()}
+    assert aside == {3: values[3].encode(), 4: values[4].encode(), 5: b"{", 6: None}
+
+
+def test_rest_scores_leave_the_question_itself_out(spark):
+    log = envelope(spark, [attempt("Logic", [question("correct"), question("incorrect"), None]), attempt("Logic", [question("correct")])])
+    found = {r.question_id: tuple(r)[2:] for r in a.question_quality(a.parse_attempts(log)).collect()}
+    assert found == {"q-correct": (2, 1.0, 0.0, None), "q-incorrect": (1, 0.0, None, 1.0)}
+
+
+def test_every_payload_key_becomes_a_column(spark, scratch):
+    # Made-up events with keys that differ in case, repeat, or hold other values than text.
+    values = [
+        '{"Host": "a", "host": "b", "x y.z`": "\\u00e9", "timestamp": "mine"}',
+        '{"Host": "c", "Host": "d", "n": 1.0, "o": {"k": [1, null]}, "gone": null}',
+        "{}",
+        "{",
+    ]
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    found = {r.offset: r for r in g.land_all_keys(envelope(exact, values), f"{scratch}/all").collect()}
+    assert {k: v.event for k, v in found.items()} == {
+        0: {"Host": "a", "host": "b", "x y.z`": "é"},
+        1: {"Host": "d", "n": "1.0", "o": '{"k":[1,null]}'},
+        2: {},
+    }
+    assert found[1].timestamp == "2024-06-01 00:00:01"
+
+
+def test_sessions_end_after_a_long_pause(spark):
+    at = lambda minute: dt.datetime(2024, 6, 1, 23, 0, tzinfo=UTC) + dt.timedelta(minutes=minute)
+    rows = [("a", m, kind) for m, kind in ((100, None), (0, "default"), (30, "sell"), (59, "buy"), (89, "buy"), (131, "buy"))] + [(None, 5, "buy")]
+    events = spark.createDataFrame([(h, at(m), k) for h, m, k in rows], "Host string, event_time timestamp, event_type string")
+    found = g.player_sessions(events).orderBy("session_start").select("event_count", "action_count").collect()
+    assert [tuple(r) for r in found] == [(5, 3), (1, 1)]
