@@ -214,6 +214,11 @@ def station_outages(spark: SparkSession, folder: str) -> DataFrame:
     return b.station_outages(_status(spark, folder))
 
 
+def nearby_bikes_when_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each station's three nearest neighbours had bikes when it had none on a weekday."""
+    return b.nearby_bikes_when_empty(_status(spark, folder), _stations(spark, folder), k=3)
+
+
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected departures of every station in each hour of the last four weeks, from the trips before them."""
     return b.station_demand_forecast(_trips(spark, folder), days=28)

@@ -45,8 +45,10 @@ from actimetry.functions.timeparts import (
     utc_hour,
 )
 from actimetry.operators.histogram import equal_width_histogram
+from actimetry.operators.neighbours import nearest
 from actimetry.operators.ranking import rows_at_extreme, top_k, top_k_per_group
 from actimetry.operators.runs import merge_successive
+from actimetry.operators.scans import keyed_last_before
 from actimetry.operators.shares import percentage_expr
 from actimetry.sinks.datasets import export_csv
 
@@ -555,6 +557,43 @@ def station_outages(status: DataFrame) -> DataFrame:
     )
 
 
+def nearby_bikes_when_empty(status: DataFrame, stations: DataFrame, k: int = 3) -> DataFrame:
+    """How often the ``k`` nearest stations had bikes when a station had none on a weekday.
+
+    An empty moment is a distinct time at which the station reports no bike. A
+    neighbour covers it if its latest count at or before that time is above 0.
+    Counts and moments are read as one sequence for each neighbour, in which
+    every moment looks back to the count before it; busy stations are split
+    over tasks.
+    """
+    places = stations.select(F.col("station_id").alias("id"), "lat", "long").dropna().distinct()
+    neighbours = nearest(places, k)
+    moments = (
+        status.where((F.col("bikes_available") == 0) & is_weekday("time")).select("station_id", "time").distinct()
+    )
+    asked = moments.join(neighbours, F.col("station_id") == F.col("id")).select(
+        "neighbour_id", "time", F.col("station_id").alias("asking"), "distance_km", F.lit(None).cast("long").alias("bikes")
+    )
+    counts = (
+        status.where(F.col("bikes_available").isNotNull())
+        .groupBy(F.col("station_id").alias("neighbour_id"), "time")
+        .agg(F.max("bikes_available").alias("bikes"))
+        .join(neighbours.select("neighbour_id").distinct(), "neighbour_id", "left_semi")
+        # NULL sorts first, so a count comes before the moments of its time.
+        .select("neighbour_id", "time", F.lit(None).cast("long").alias("asking"), F.lit(None).cast("double").alias("distance_km"), "bikes")
+    )
+    looked_up = keyed_last_before(counts.union(asked), ["neighbour_id"], ["time", "asking"], "bikes")
+    return (
+        looked_up.where(F.col("asking").isNotNull())
+        .groupBy(F.col("asking").alias("station_id"), "neighbour_id")
+        .agg(
+            F.first("distance_km").alias("distance_km"),
+            _count_rows("empty_moments"),
+            F.count_if(F.col("last_before") > 0).alias("covered_moments"),
+        )
+    )
+
+
 def station_demand_forecast(trips: DataFrame, days: int = 28) -> DataFrame:
     """Expected departures of every station in each hour of the last ``days`` days of the table.
 
