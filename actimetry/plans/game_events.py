@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,7 @@ from actimetry.functions.jsonfns import (
     to_json_with_nulls,
     top_level_keys,
 )
-from actimetry.functions.timeparts import MICROS_PER_MINUTE, utc_text
+from actimetry.functions.timeparts import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_text
 from actimetry.operators.profile import profile_columns
 from actimetry.operators.runs import merge_successive
 from actimetry.operators.scans import keyed_last_before, keyed_prefix_scan
@@ -388,6 +388,29 @@ def message_events(log: DataFrame) -> DataFrame:
     )
 
 
+def without_retries(log: DataFrame, seconds: int = 5) -> DataFrame:
+    """``log`` without producer retries, so that a delete sent twice cancels one action, not two.
+
+    A retry repeats the text of another message at most ``seconds`` after it
+    (a retry of a retry is one, too). Players repeat themselves much later.
+    Messages are compared by a hash of their text, in slots of time: each one is
+    listed in its own slot and, as a possible original, in the next.
+    """
+    place = ("topic", "partition", "offset")
+    width = seconds * MICROS_PER_SECOND
+    at = F.unix_micros("timestamp")
+    listed = (
+        log.where(F.col("value").isNotNull())
+        .select(*place, at.alias("at"), F.xxhash64("value").alias("text"), F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+        .withColumn("slot", F.floor(F.col("at") / width) + F.col("later"))
+        # A stored message may itself be there twice; that is no retry.
+        .distinct()
+    )
+    before = F.lag("at").over(Window.partitionBy("text", "slot").orderBy("at", *place))
+    retries = listed.withColumn("before", before).where((F.col("later") == 0) & (F.col("at") - F.col("before") <= width))
+    return log.join(retries.select(*place), [*place], "left_anti")
+
+
 def stage_events(events: DataFrame) -> DataFrame:
     """Write the parsed events once as Parquet in the shared checkpoint folder.
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from actimetry.plans.game_events import apply_deletes, mark_cancelled_actions
+from actimetry.plans.game_events import apply_deletes, mark_cancelled_actions, without_retries
 
 COLUMNS = (
     "topic string, partition int, offset bigint, event_time timestamp, Accept string, Host string, "
@@ -105,3 +105,14 @@ def test_delete_audit_names_the_cancelled_action(spark, chunks):
         for r in delete_audit(events, chunks).collect()
     }
     assert got == replay_pairs(rows)
+
+
+def test_a_delete_sent_twice_is_one_delete(spark):
+    # Made-up messages: (offset, seconds, text); offset 2 is stored twice.
+    rows = [(1, 0.0, "buy"), (2, 60.0, "delete"), (2, 60.0, "delete"), (3, 64.9, "delete"), (4, 69.9, "delete"), (5, 75.0, "delete"), (6, 76.0, "buy"), (7, 77.0, None), (8, 77.0, None)]
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    log = spark.createDataFrame(
+        [("events", 0, o, start + dt.timedelta(seconds=s), None if v is None else v.encode()) for o, s, v in rows],
+        "topic string, partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    assert sorted(r.offset for r in without_retries(log).collect()) == [1, 2, 2, 5, 6, 7, 8]
