@@ -16,7 +16,8 @@ two-level scan instead:
    ones.
 
 The largest task holds about ``rows / chunks`` rows whatever the skew, and
-the summaries have one row per (key, chunk).
+the summaries have one row per (key, chunk). Chunks are sized by counting and
+sampling the rows first, so pass rows that are stored, not the result of joins.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from actimetry.sinks.locations import fresh_location
 
 CHUNK = "_scan_chunk"
+#: Rows that one task sorts at most, on average, if the caller sets no number of chunks.
+ROWS_PER_CHUNK = 2_000_000
 
 
 def keyed_prefix_scan(
@@ -47,7 +50,7 @@ def keyed_prefix_scan(
     """
     spark = df.sparkSession
     if chunks is None:
-        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunk_count(df)
     local = chunk_running_values(assign_chunks(df, keys, order, chunks), [*keys, CHUNK], order, value)
     # Written once as Parquet in the shared checkpoint folder: this fixes each
     # row's chunk with its local sums and cuts the lineage, and the summary
@@ -84,6 +87,11 @@ def keyed_prefix_scan(
     )
 
 
+def chunk_count(df: DataFrame) -> int:
+    """Chunks for ``df``: at most ``ROWS_PER_CHUNK`` rows each, and no fewer than shuffle partitions."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_CHUNK))
+
+
 def assign_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int) -> DataFrame:
     """Add the chunk number: ``chunks`` contiguous ranges of ``(keys, order)``.
 
@@ -129,7 +137,7 @@ def keyed_last_before(
     """
     spark = df.sparkSession
     if chunks is None:
-        chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunk_count(df)
     earlier = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = assign_chunks(df, keys, order, chunks).withColumn(
         "_local_last", F.last(value, ignorenulls=True).over(earlier)

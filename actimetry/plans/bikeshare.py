@@ -50,7 +50,8 @@ from actimetry.operators.ranking import rows_at_extreme, top_k, top_k_per_group
 from actimetry.operators.runs import merge_successive
 from actimetry.operators.scans import keyed_last_before
 from actimetry.operators.shares import percentage_expr
-from actimetry.sinks.datasets import export_csv
+from actimetry.sinks.datasets import export_csv, write_new_parquet
+from actimetry.sinks.locations import fresh_location
 
 ROUTE = ("start_station_name", "end_station_name")
 
@@ -582,7 +583,8 @@ def nearby_bikes_when_empty(status: DataFrame, stations: DataFrame, k: int = 3)
         # NULL sorts first, so a count comes before the moments of its time.
         .select("neighbour_id", "time", F.lit(None).cast("long").alias("asking"), F.lit(None).cast("double").alias("distance_km"), "bikes")
     )
-    looked_up = keyed_last_before(counts.union(asked), ["neighbour_id"], ["time", "asking"], "bikes")
+    sequence = write_new_parquet(counts.union(asked), fresh_location(status.sparkSession, "neighbour-counts"))
+    looked_up = keyed_last_before(sequence, ["neighbour_id"], ["time", "asking"], "bikes")
     return (
         looked_up.where(F.col("asking").isNotNull())
         .groupBy(F.col("asking").alias("station_id"), "neighbour_id")
