@@ -2,8 +2,11 @@
 
 import datetime as dt
 import itertools
+import math
+import random
 from collections import Counter
 
+from actimetry.operators.neighbours import nearest
 from actimetry.plans import bikeshare as b
 
 UTC = dt.timezone.utc
@@ -136,3 +139,41 @@ def test_snapshot_rankings(spark):
     avail = {(r.station_id, r.hour): tuple(r)[2:] for r in b.station_hour_availability(status).collect()}
     assert avail[(1, 8)] == (2, 0, 0.0, 1.0)
     assert avail[(1, 9)] == (1, None, None, 0.0)
+
+
+def test_outages_end_with_the_next_observation(spark):
+    rows = [
+        (1, 0, 5, t(3, 23, 50)), (1, 0, 5, t(4, 0, 10)), (1, 2, 5, t(4, 0, 20)),  # across midnight
+        (1, None, 0, t(4, 0, 15)),                                               # says nothing about bikes
+        (1, 3, 5, t(4, 0, 10)),                                                  # same time as an empty row
+        (1, 0, 5, t(6, 8)),                                                      # not over yet
+    ]
+    found = b.station_outages(spark.createDataFrame(rows, STATUS)).where("kind = 'empty'").orderBy("outage_start")
+    ends = [(r.observation_count, r.outage_end is None) for r in found.collect()]
+    assert ends == [(2, False), (1, True)]
+
+
+def test_forecast_ignores_the_days_it_predicts(spark):
+    # Station 1 starts two trips on Monday the 3rd at 9; the last day of the table is four weeks later.
+    early = [trip(i, t(3, 9), t(3, 10)) for i in (1, 2)]
+    late = [trip(9, t(3, 9) + dt.timedelta(days=28), None, sa=7)]
+    found = b.station_demand_forecast(spark.createDataFrame(early + late, TRIP)).collect()
+    assert len(found) == 28 * 24 and {r.station_id for r in found} == {1}
+    assert sum(r.expected_departures for r in found) == 2.0 * 20
+    assert b.station_demand_forecast(spark.createDataFrame(late, TRIP)).count() == 0
+    assert b.station_demand_forecast(spark.createDataFrame([], TRIP)).count() == 0
+
+
+def test_nearest_places_against_all_pairs(spark):
+    draw = random.Random(5)
+    places = [(i, 37 + draw.random() / 5, -122 + draw.random() / 5) for i in range(30)]
+    places += [(100, 0.0, 179.999), (101, 0.0, -179.999), (102, 89.99, 0.0), (103, 89.99, 180.0)]
+
+    def km(p, q):
+        (la, lo), (lb, lp) = (map(math.radians, x[1:]) for x in (p, q))
+        return 6371 * 2 * math.asin(math.sqrt(math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2))
+
+    found = nearest(spark.createDataFrame(places, "id bigint, lat double, long double"), 2).collect()
+    want = {(p[0], q[0]) for p in places for q in sorted((q for q in places if q != p), key=lambda q: km(p, q))[:2]}
+    assert {(r.id, r.neighbour_id) for r in found} == want and len(found) == 2 * len(places)
+    assert nearest(spark.createDataFrame(places[:1], "id bigint, lat double, long double"), 2).count() == 0
