@@ -1,13 +1,14 @@
 """Finding benchmark passages inside documents, small edits included.
 
-Benchmark items are cut into overlapping segments. A stretch of a document
+A segment of an item may start at any of its characters. A stretch of a document
 that turns into a segment of ``n`` characters with ``k`` edits shares at least
 ``n + 1 - q - q * k`` runs of ``q`` characters with it (each edit spoils at most
 ``q`` of them), and all of these lie on neighbouring diagonals: their place in
 the document minus their place in the item changes by at most ``k``. So shared
 runs are counted in bands of diagonals that overlap by more than ``k``. Bands
-with enough of them are aligned with the segment inside the band, which
-decides.
+with enough of them are aligned with the segments inside the band, which
+decides. Moving a segment by one place changes its fewest edits by at most one,
+so segments whose outcome is sure are passed over.
 
 The index of the benchmark travels to the documents in blocks of bounded size;
 documents are read in place and never shuffled.
@@ -27,8 +28,8 @@ from actimetry.llm.text import stored
 
 #: Characters in a shared run: one byte each fills a 64-bit number.
 Q = 8
-#: Characters of a segment, and from one segment to the next.
-SEGMENT, STRIDE = 120, 60
+#: Characters of a segment.
+SEGMENT = 120
 #: Characters of the benchmark that travel at once; the index takes about 30 bytes for each.
 BLOCK_CHARS = 4_000_000
 #: Characters of a document that are searched at once.
@@ -59,19 +60,28 @@ def _slot(runs: np.ndarray) -> np.ndarray:
     return (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
-def _best_end(segment: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int] | None:
-    """Where in ``region`` the segment ends with the fewest edits, and how many; it may begin anywhere."""
-    place = np.arange(len(region) + 1)
-    edits = np.zeros(len(place), dtype=np.int64)
-    for row, character in enumerate(segment, 1):
-        best = edits + 1
-        np.minimum(best[1:], edits[:-1] + (region != character), out=best[1:])
-        # Characters of the region that the segment lacks cost one edit each.
-        edits = np.minimum.accumulate(best - place) + place
-        if row % 16 == 0 and edits.min() > most:
-            return None
-    end = int(edits.argmin())
-    return (end, int(edits[end])) if edits[end] <= most else None
+def _best_end(segment: np.ndarray, region: np.ndarray) -> tuple[int, int]:
+    """Where in ``region`` the segment ends with the fewest edits, and how many; it may begin anywhere.
+
+    Myers' algorithm: a column of the table of edits is two numbers, whose bits
+    say where it rises and where it falls by one.
+    """
+    places: dict[int, int] = {}
+    for place, character in enumerate(segment.tolist()):
+        places[character] = places.get(character, 0) | 1 << place
+    every, last = (1 << len(segment)) - 1, 1 << len(segment) - 1
+    rises, falls, edits = every, 0, len(segment)
+    best = 0, edits
+    for end, character in enumerate(region.tolist(), 1):
+        equal = places.get(character, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        more, fewer = falls | every & ~(level | rises), level & rises
+        edits += (more & last > 0) - (fewer & last > 0)
+        more <<= 1
+        rises, falls = every & (fewer << 1 | ~(level | more)), every & level & more
+        if edits < best[1]:
+            best = end, edits
+    return best
 
 
 def aligned(segment: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int] | None:
@@ -79,12 +89,11 @@ def aligned(segment: np.ndarray, region: np.ndarray, most: int) -> tuple[int, in
     equal = region.tobytes().find(segment.tobytes())
     if equal >= 0 and equal % region.itemsize == 0:
         return equal // region.itemsize, equal // region.itemsize + len(segment), 0
-    found = _best_end(segment, region, most)
-    if not found:
+    end, edits = _best_end(segment, region)
+    if edits > most:
         return None
-    end, edits = found
     # Read backwards from its end, the stretch ends where it begins.
-    back = _best_end(segment[::-1], region[:end][::-1], edits)
+    back = _best_end(segment[::-1], region[:end][::-1])
     return end - back[0], end, edits
 
 
@@ -141,28 +150,61 @@ class PassageIndex:
         found = set()
         # Pieces overlap by more than the longest item.
         for start in range(0, len(stream), PIECE):
-            for item, low, high, segment in self._regions(stream[start : start + PIECE + 2 * self.longest]):
-                # A region belongs to the text that holds its middle.
-                text = int(np.searchsorted(ends, start + (low + high) // 2))
-                for text in {max(0, text - 1), min(text, len(texts) - 1)}:
-                    left, right = max(begins[text], start + low), min(ends[text], start + high)
-                    match = aligned(segment, stream[left:right], int(len(segment) * self.rate)) if left < right else None
-                    if match:
-                        begin = int(left - begins[text])
-                        found.add((text, item, begin + match[0], begin + match[1], match[2]))
-        held = None
-        for text, item, begin, end, edits in sorted(found):
-            if held and held[:2] == [text, item] and begin <= held[3]:
-                held[3:] = max(held[3], end), max(held[4], edits)
-            else:
-                if held:
-                    yield tuple(held)
-                held = [text, item, begin, end, edits]
-        if held:
-            yield tuple(held)
-
-    def _regions(self, piece: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-        """Regions (item, begin, end, segment) that share enough runs with a segment to hold it."""
+            for item, low, high, places in self._bands(stream[start : start + PIECE + 2 * self.longest]):
+                low, high = start + low, start + high
+                # The texts that hold the shared runs.
+                texts_from = np.searchsorted(ends, low + places[0])
+                for text in range(texts_from, np.searchsorted(begins, high + places[-1] + Q)):
+                    begin = int(begins[text])
+                    for left, right, edits in self._stretches(item, low - begin, high - begin, places, stream[begin : ends[text]]):
+                        found.add((text, item, left, right, edits))
+        chain: list[tuple[int, int, int, int, int]] = []
+        reach = 0
+        for match in sorted(found):
+            if chain and (match[:2] != chain[0][:2] or match[2] > reach):
+                yield _joined(chain)
+                chain = []
+            reach = max(reach, match[3]) if chain else match[3]
+            chain.append(match)
+        if chain:
+            yield _joined(chain)
+
+    def _stretches(self, item: int, low: int, high: int, places: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Stretches (begin, end, edits) of ``text`` on the diagonals ``low`` to ``high`` that hold a segment of the item.
+
+        ``places`` are those of the shared runs in the item. Together the
+        stretches cover what all segments of the item would.
+        """
+        whole = self.items[item]
+        length = min(len(whole), SEGMENT)
+        most, least = int(length * self.rate), _shared(length, self.rate)
+        if len(text) < length - most or len(places) < least:
+            return
+        # So many neighbouring runs lie in every segment that starts from ``earliest`` to ``latest``.
+        head, tail = places[: len(places) - least + 1], places[least - 1 :]
+        close = tail - head <= length - Q
+        earliest = np.maximum(tail[close] - (length - Q), 0)
+        latest = np.minimum(head[close], len(whole) - length)
+        first = 0
+        while (row := np.searchsorted(latest, first)) < len(latest):
+            first = max(first, int(earliest[row]))
+            left = max(0, first + low)
+            begin, end, edits = aligned(whole[first : first + length], text[left : max(left, first + high + length)], length)
+            if not edits:
+                # A verbatim passage is followed to its end.
+                after = whole[first + length :]
+                ahead = text[left + end : left + end + len(after)]
+                same = int(np.argmin(np.append(after[: len(ahead)] == ahead, False)))
+                first, end = first + same, end + same
+            if edits <= most:
+                yield left + begin, left + end, edits
+            # Before the next start, all segments match, or none does, and none without edits is passed over.
+            step = edits - most if edits > most else min(edits or most, most - edits)
+            sure = edits <= most and first < len(whole) - length
+            first = min(first + max(1, step), len(whole) - length) if sure else first + max(1, step)
+
+    def _bands(self, piece: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Bands of diagonals (item, low, high, places of the runs in the item) that share enough runs to hold a segment."""
         runs = _runs(piece)
         at = np.flatnonzero(self.seen[_slot(runs)])
         known = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
@@ -196,16 +238,28 @@ class PassageIndex:
         own = np.searchsorted(cell, np.stack([full, full + 2])).T
         for number, band, (first, last) in zip(full // bands, full % bands - 1, own, strict=True):
             low, high = band * width - self.longest, (band + 2) * width - self.longest
-            whole = self.items[number]
             # A run of the item counts once, however often the document repeats it.
-            places = np.unique(place[first:last])
-            for first in range(0, max(1, len(whole) - SEGMENT + STRIDE), STRIDE):
-                first = max(0, min(first, len(whole) - SEGMENT))
-                segment = whole[first : first + SEGMENT]
-                shared = np.count_nonzero((places >= first) & (places <= first + len(segment) - Q))
-                if shared < _shared(len(segment), self.rate):
-                    continue
-                yield int(number), int(first + low), int(first + high + len(segment)), segment
+            yield int(number), int(low), int(high), np.unique(place[first:last])
+
+
+def _joined(chain: list[tuple[int, int, int, int, int]]) -> tuple[int, int, int, int, int]:
+    """One stretch for overlapping ones of a text and item.
+
+    Segments that the passage holds only in part reach beyond its ends, at
+    about one edit for each character there: such ends don't count.
+    """
+    begin = min(chain, key=lambda match: match[4] + match[2] / 3)[2]
+    end = max(begin, min(chain, key=lambda match: match[4] - match[3] / 3)[3])
+    inside: list[tuple[int, int, int, int, int]] = []
+    for match in chain:
+        if match[2] < begin or match[3] > end:
+            continue
+        # Of two stretches, one inside the other, the one with more edits says nothing new.
+        while inside and match[2] == inside[-1][2] and match[3] >= inside[-1][3] and match[4] <= inside[-1][4]:
+            inside.pop()
+        if not inside or match[3] > inside[-1][3] or match[4] < inside[-1][4]:
+            inside.append(match)
+    return *chain[0][:2], begin, end, max((match[4] for match in inside), default=min(match[4] for match in chain))
 
 
 def _shared(length: int, rate: float) -> int:
@@ -247,8 +301,9 @@ def find_passages(
     """Where documents hold benchmark passages: key, item_id, begin, end (characters of the text) and edits.
 
     Every stretch that holds a segment of an item with at most ``edit_rate``
-    edits for each character is found; case and the kind of white space don't
-    count. One row for each item and stretch, none for clean documents. NULL
+    edits for each character is found, wherever in the item the segment starts;
+    case and the kind of white space don't count. Overlapping stretches are one,
+    with the edits of the segment that needs most. One row for each item and stretch, none for clean documents. NULL
     and empty texts are clean, and so are all without a benchmark; items
     shorter than eight characters can't be told from chance and are left out.
     """

@@ -152,6 +152,23 @@ def test_passages_with_edits_are_found_in_place(spark):
     assert found[1].begin == len(before) + 1 and 1 <= found[1].edits <= 2
 
 
+@pytest.mark.parametrize("edits", [0, 12])
+def test_passages_are_found_from_every_place_of_an_item(edits):
+    draw = random.Random(6)
+    item, around = prose("de", 60, 6), prose("en", 40, 7)
+    index = decontamination.PassageIndex.build([7], [item], 0.1)
+    for first in range(len(item) - 119):
+        quote = list(item[first : first + 120])
+        for place in draw.sample(range(120), edits):
+            quote[place] = "#"
+        found = index.find([around, f"{around} {''.join(quote)} {around}", around])
+        assert [len(spans) for spans in found] == [0, 1, 0], first
+        if not edits:
+            (_, begin, end, changed), place = found[1][0], len(around) + 1
+            # Characters around the quote may equal the item's by chance.
+            assert abs(begin - place) <= 12 and abs(end - place - 120) <= 12 and changed < 12, first
+
+
 def test_alignment_against_plain_edit_distance():
     draw = random.Random(1)
     characters = decontamination._characters
