@@ -1,8 +1,10 @@
 """Dropping the lines that a site repeats on many of its pages.
 
 A line is boilerplate on a site if the share of the site's pages that hold it
-is above a limit. Counting needs only hashes of lines, summed where they are
-read. The boilerplate lines of a site are few however many pages it has: if its
+is above a limit. Pages with the same main line count as one, so an article
+that a site shows at many addresses is not taken for boilerplate. The main line
+is the longest, where lines weigh less the more pages hold them. Counting needs
+only hashes and lengths of lines, summed where they are read. The boilerplate lines of a site are few however many pages it has: if its
 pages have L different lines on average and the limit is r, at most L / r lines
 can be above it. So they travel to the pages as one small set for each site,
 and every page drops its lines in place.
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 from actimetry.llm.text import carried, stored
 
-#: Boilerplate lines of all sites, eight bytes each, up to which they are broadcast; beyond, Spark picks the join.
-MOST_BROADCAST = 2_000_000
+#: Repeated lines of all sites, sixteen bytes each, up to which they are broadcast; beyond, Spark picks the join.
+MOST_BROADCAST = 1_000_000
 #: Elements whose content is never text on the page, and comments.
 UNSEEN = r"(?is)<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 #: Tags that start a new line.
@@ -43,37 +45,61 @@ def text_lines(text: Column) -> Column:
     return tidy(F.split(text, "\n"))
 
 
+def _by_site(lines: DataFrame, value: Column) -> DataFrame:
+    """``value`` of all ``lines`` of a site as the list ``repeated``, and its ``total``, ready to join with pages by ``of``."""
+    repeated = stored(lines.groupBy(F.col("site").alias("of")).agg(F.collect_list(value).alias("repeated"), F.max("total").alias("total")))
+    count = repeated.agg(F.sum(F.size("repeated"))).first()[0] or 0
+    return F.broadcast(repeated) if count <= MOST_BROADCAST else repeated
+
+
+def _repeated_lines(split: DataFrame, most_share: float, least_pages: int) -> DataFrame:
+    """The boilerplate lines of every site, as hashes."""
+    line = F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    pages = stored(split.select("site", F.array_distinct(line).alias("held")))
+    holding, total = F.col("holding"), F.col("total")
+    often = (holding >= 2) & (holding > total * most_share)
+
+    counted = pages.select("site", F.explode("held.line").alias("line")).groupBy("site", "line").agg(F.count("*").alias("holding"))
+    totals = pages.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
+    frequent = counted.join(totals, F.col("site").eqNullSafe(F.col("of"))).drop("of").where(often)
+    frequent = _by_site(frequent, F.struct("line", (total / holding).alias("rarity")))
+    # Sites without frequent lines have no boilerplate.
+    sized = pages.join(frequent, F.col("site").eqNullSafe(F.col("of"))).select(
+        "site", "held", "total", F.map_from_entries("repeated").alias("rarity")
+    )
+
+    def weight(x: Column) -> Column:
+        return x["size"] * F.log1p(F.coalesce(F.try_element_at("rarity", x["line"]), total.cast("double")))
+
+    main = F.array_max(F.transform("held", lambda x: F.struct(weight(x).alias("weight"), x["line"].alias("line"))))["line"]
+    known = F.filter("held.line", lambda x: F.map_contains_key("rarity", x))
+    # Rows without a line stand for the group of pages itself.
+    groups = sized.select("site", main.alias("main"), F.explode(F.concat(known, F.array(F.lit(None).cast("long")))).alias("line")).distinct()
+    counted = groups.groupBy("site", "line").agg(F.count("*").alias("holding")).persist()
+    totals = counted.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("holding").alias("total"))
+    repeated = counted.where(F.col("line").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("of"))).drop("of")
+    try:
+        return _by_site(repeated.where(often & (holding >= least_pages)), F.col("line"))
+    finally:
+        counted.unpersist()
+
+
 def drop_site_lines(
     pages: DataFrame, site: Column, lines: Column, most_share: float = 0.02, least_pages: int = 5
 ) -> DataFrame:
     """Adds ``site``, ``text`` (the lines kept, joined by line feeds), ``n_lines`` and ``n_dropped`` to every page.
 
     A line is dropped from all pages of a site, its first one included, if more
-    than ``most_share`` of the site's pages hold it and at least ``least_pages``
-    do: on a site of few pages nothing else tells boilerplate from content.
-    Repeated rows count as pages of their own. NULL is a site like any other;
-    a page without lines gets an empty text. Added columns replace columns of
-    the same name.
+    than ``most_share`` of the site's pages hold it and at least ``least_pages`` do. Pages with the same main line
+    count once, repeated rows included. NULL is a site like any other; a page
+    without lines gets an empty text. Added columns replace columns of the same
+    name.
     """
     added = ("site", "text", "n_lines", "n_dropped")
     split = pages.select(
         carried(pages, *added), site.alias("site"), F.coalesce(lines, F.array().cast("array<string>")).alias("lines")
     )
-    hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
-    counted = (
-        split.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").agg(F.count("*").alias("holding"))
-    )
-    totals = split.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
-    repeated = stored(
-        counted.where(F.col("holding") >= least_pages)
-        .join(totals, F.col("site").eqNullSafe(F.col("of")))
-        .where(F.col("holding") > F.col("total") * most_share)
-        .groupBy("of")
-        .agg(F.collect_list("line").alias("repeated"))
-    )
-    lines_in_all = repeated.agg(F.sum(F.size("repeated"))).first()[0] or 0
-    if lines_in_all <= MOST_BROADCAST:
-        repeated = F.broadcast(repeated)
+    repeated = _repeated_lines(split, most_share, least_pages)
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("repeated", F.xxhash64(line)), F.lit(False)))
     return (
         split.join(repeated, F.col("site").eqNullSafe(F.col("of")), "left")
