@@ -52,7 +52,7 @@ def _by_site(lines: DataFrame, value: Column) -> DataFrame:
     return F.broadcast(repeated) if count <= MOST_BROADCAST else repeated
 
 
-def _repeated_lines(split: DataFrame, most_share: float, least_pages: int) -> DataFrame:
+def _repeated_lines(split: DataFrame, most_share: float, small_share: float, least_pages: int) -> DataFrame:
     """The boilerplate lines of every site, as hashes."""
     line = F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
     pages = stored(split.select("site", F.array_distinct(line).alias("held")))
@@ -79,18 +79,20 @@ def _repeated_lines(split: DataFrame, most_share: float, least_pages: int) -> Da
     totals = counted.where(F.col("line").isNull()).select(F.col("site").alias("of"), F.col("holding").alias("total"))
     repeated = counted.where(F.col("line").isNotNull()).join(totals, F.col("site").eqNullSafe(F.col("of"))).drop("of")
     try:
-        return _by_site(repeated.where(often & (holding >= least_pages)), F.col("line"))
+        return _by_site(repeated.where(often & (holding >= F.least(F.lit(least_pages), total * small_share))), F.col("line"))
     finally:
         counted.unpersist()
 
 
 def drop_site_lines(
-    pages: DataFrame, site: Column, lines: Column, most_share: float = 0.02, least_pages: int = 5
+    pages: DataFrame, site: Column, lines: Column, most_share: float = 0.02, small_share: float = 0.75, least_pages: int = 5
 ) -> DataFrame:
     """Adds ``site``, ``text`` (the lines kept, joined by line feeds), ``n_lines`` and ``n_dropped`` to every page.
 
     A line is dropped from all pages of a site, its first one included, if more
-    than ``most_share`` of the site's pages hold it and at least ``least_pages`` do. Pages with the same main line
+    than ``most_share`` of the site's pages hold it. The fewer pages a site has,
+    the larger the share must be: ``least_pages`` pages, or ``small_share`` of
+    them where that is less, and two at least. Pages with the same main line
     count once, repeated rows included. NULL is a site like any other; a page
     without lines gets an empty text. Added columns replace columns of the same
     name.
@@ -99,7 +101,7 @@ def drop_site_lines(
     split = pages.select(
         carried(pages, *added), site.alias("site"), F.coalesce(lines, F.array().cast("array<string>")).alias("lines")
     )
-    repeated = _repeated_lines(split, most_share, least_pages)
+    repeated = _repeated_lines(split, most_share, small_share, least_pages)
     kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("repeated", F.xxhash64(line)), F.lit(False)))
     return (
         split.join(repeated, F.col("site").eqNullSafe(F.col("of")), "left")

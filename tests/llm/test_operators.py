@@ -231,7 +231,7 @@ def test_site_lines_by_share(spark):
     assert texts[0] == "story 0\nrare" and texts[50] == "story 50" and texts[200] == "menu\nown"
 
 
-@pytest.mark.parametrize(("pages", "copies"), [(200, 5), (150, 50), (12, 6)])
+@pytest.mark.parametrize(("pages", "copies"), [(200, 5), (150, 50), (12, 6), (3, 2)])
 def test_copied_articles_are_no_site_lines(spark, pages, copies):
     article = f"{prose('en', 40, 0)}\n{prose('en', 30, 1)}"
     own = [article if i < copies else prose("en", 30, i + 2) for i in range(pages)]
@@ -240,6 +240,14 @@ def test_copied_articles_are_no_site_lines(spark, pages, copies):
     assert {r.doc_id: r.text for r in kept.collect()} == {i: f"seen {i} times\n{text}" for i, text in enumerate(own)}
 
 
+@pytest.mark.parametrize(("pages", "holding", "dropped"), [(1, 1, False), (2, 2, True), (3, 3, True), (3, 2, False), (4, 3, True), (4, 2, False)])
+def test_site_lines_of_small_sites(spark, pages, holding, dropped):
+    own = [prose("en", 30, i) for i in range(pages)]
+    rows = [(i, f"{text}\nnotice" if i < holding else text, "a") for i, text in enumerate(own)]
+    kept = boilerplate.drop_site_lines(table(spark, rows), F.col("source"), boilerplate.text_lines(F.col("text")))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: own[i] if dropped else text for i, text, _ in rows}
+
+
 def test_host_reputation_shrinks_towards_the_domain(spark):
     rows = [("http://bad.one.com/", True)] * 60 + [("http://good.two.com/", False)] * 60 + [("http://new.one.com/", None), ("http://few.two.com/x", True), (None, None)]
     pages = spark.createDataFrame(rows, "url string, bad boolean")
