@@ -20,7 +20,7 @@ from actimetry.llm.text import carried, stored
 #: Repeated lines of all sites, sixteen bytes each, up to which they are broadcast; beyond, Spark picks the join.
 MOST_BROADCAST = 1_000_000
 #: Elements whose content is never text on the page, and comments.
-UNSEEN = r"(?is)<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+UNSEEN = r"(?is)<svg\b[^>]*/>|<(script|style|noscript|template|svg|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 #: Tags that start a new line.
 BLOCKS = (
     r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|"

@@ -26,16 +26,6 @@ from actimetry.llm.text import carried
 
 TRAINING_PAGES = 250
 
-#: Comments, elements whose content is no text, declarations and tags.
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|title|textarea|select|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)(?:>|\Z)",
-    re.DOTALL | re.IGNORECASE,
-)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-
 #: Elements that start a block, in groups that count as alike.
 GROUPS = {
     tag: number
@@ -47,6 +37,21 @@ GROUPS = {
     )
     for tag in tags.split()
 }
+#: Comments, elements whose content is no text, declarations and tags. Of these
+#: elements, some hold all up to their end tag; the others, if the next tag of
+#: their kind doesn't end them, end at the next block tag.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
+    r"|<(script|style|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|select|button|object)\b[^>]*>"
+    r"(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>|.*?(?=</?(?:\2|" + "|".join(GROUPS) + r")\b|\Z))"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)(?:>|\Z)",
+    re.DOTALL | re.IGNORECASE,
+)
+NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
 #: An element that starts ends an open one of these tags.
 ENDS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p")}
 CONTENT = frozenset("article content main post body entry story text blog".split())
@@ -86,16 +91,18 @@ def parse(html: str) -> Page:
         held, linked = [], 0
 
     for token in TOKEN.finditer(html):
+        # Text and blocks end a head without an end tag.
+        in_head = in_head and (token.start() == at or html[at : token.start()].isspace())
         if token.start() > at and not in_head:
             held.append(html[at : token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
-        if not token[3]:
+        if not token[4]:
             continue
-        tag, ends = token[3].lower(), token[2] == "/"
+        tag, ends = token[4].lower(), token[3] == "/"
         if tag == "head":
             in_head = not ends
-        elif tag == "body":
+        elif tag in GROUPS and tag != "html":
             in_head = False
         if tag == "a":
             in_link = not ends
@@ -111,10 +118,10 @@ def parse(html: str) -> Page:
             else:
                 while len(stack) > 1 and page.tag[stack[-1]] in ENDS.get(tag, ("p",)):
                     stack.pop()
-                names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])).lower() if token[4] else ""
+                names = " ".join(a or b or c for a, b, c in NAMES.findall(token[5])).lower() if token[5] else ""
                 if tag != "hr":
                     stack.append(page.add(stack[-1], tag, names))
-    if at < len(html) and not in_head:
+    if at < len(html):
         held.append(html[at:])
     close_block()
     return page

@@ -248,6 +248,11 @@ def test_site_lines_of_small_sites(spark, pages, holding, dropped):
     assert {r.doc_id: r.text for r in kept.collect()} == {i: own[i] if dropped else text for i, text, _ in rows}
 
 
+def test_lines_after_an_empty_drawing(spark):
+    page = spark.createDataFrame([("<p>One<svg class=x/></p><p>Two<svg><title>no</title></svg></p>",)], "html string")
+    assert page.select(boilerplate.html_lines(F.col("html"))).first()[0] == ["One", "Two"]
+
+
 def test_host_reputation_shrinks_towards_the_domain(spark):
     rows = [("http://bad.one.com/", True)] * 60 + [("http://good.two.com/", False)] * 60 + [("http://new.one.com/", None), ("http://few.two.com/x", True), (None, None)]
     pages = spark.createDataFrame(rows, "url string, bad boolean")
@@ -276,6 +281,27 @@ def test_main_text_of_an_unseen_layout():
     assert main_text.extract([page, "", "<p"], main_text.trained()) == ["Title First & best, one line. No.", "", ""]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<html><head><title>No</title><style>p {}</style>\n<meta charset=utf-8>",
+        "<body><svg class=logo />",
+        "<body><svg><path d=''/><text>No</text></svg>",
+        "<body><button>No",
+        "<body><button><div>No</div></button>",
+        "<body><select><option>No<option>No",
+    ],
+)
+@pytest.mark.parametrize("end", ["", "<button>No</button><select><option>No</select><svg><text>No</text></svg>"])
+def test_pages_with_tags_left_open(start, end):
+    page = main_text.parse(f"{start}<article><p>First.<p>Last.</article>{end}")
+    assert [t for t in page.text if t] == ["First.", "Last."]
+
+
+def test_text_ends_an_open_head():
+    assert [t for t in main_text.parse("<head><title>No</title> Some <b>text").text if t] == [" Some text"]
+
+
 def test_nearest_examples_are_exact(spark):
     draw = random.Random(4)
     terms = [f"t{i}" for i in range(12)]
