@@ -23,9 +23,9 @@ SHARDS = 24
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language: texts that are NULL or have no letter go. A missing ``lang`` is filled in."""
+    """Documents in some language: texts that are NULL or have no letter go. ``lang`` is the language found."""
     found = language_id.predict(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

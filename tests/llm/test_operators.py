@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from actimetry.llm import boilerplate, decontamination, language_id, main_text, mixing, quality_rules, sharding, simhash, toxicity, url_reputation
 from actimetry.llm.components import connected
 from actimetry.llm.fingerprints import fingerprint
@@ -79,6 +80,14 @@ def test_language_of_held_out_texts(spark):
     assert found.where("score <= 0.5 or score > 1").count() == 0
 
 
+def test_pipeline_corrects_a_wrong_language(spark):
+    rows = [(2 * i + n, prose(lang, 60, i), lang) for i in range(40) for n, lang in enumerate(WORDS)]
+    rows += [(100, prose("de", 60, 100), "en"), (101, prose("en", 60, 101), None), (102, "12 34", "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, documents, "").collect()}
+    assert found == {i: lang for i, _, lang in rows[:80]} | {100: "de", 101: "en"}
+
+
 def test_code_length_by_hand(spark):
     counts = language_id._counts(1)(iter([pd.DataFrame({"lang": ["x"], "text": ["abab"]})]))
     model = language_id._build(next(counts), 1, 1)
