@@ -11,7 +11,10 @@ Each module holds one operator as functions from DataFrames to a DataFrame:
 * :mod:`.boilerplate` drops lines that a site repeats on many pages;
 * :mod:`.main_text` extracts the article of a web page;
 * :mod:`.toxicity` scores texts by their nearest labelled examples;
-* :mod:`.quality_rules` judges texts by a table of thresholds.
+* :mod:`.quality_rules` judges texts by a table of thresholds;
+* :mod:`.repeated_passages` removes long strings that occur more than once;
+* :mod:`.fill_in_middle` rearranges texts for training to fill gaps;
+* :mod:`.hard_negatives` finds embeddings that are easily taken for an anchor's own kind.
 
 :mod:`.jobs` runs each of them over the tables of a folder.
 """

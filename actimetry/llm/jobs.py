@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actimetry.llm import boilerplate, decontamination, language_id, main_text, mixing, quality_rules, sharding, simhash, toxicity, url_reputation
+from actimetry.llm import (
+    boilerplate,
+    decontamination,
+    fill_in_middle,
+    hard_negatives,
+    language_id,
+    main_text,
+    mixing,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    simhash,
+    toxicity,
+    url_reputation,
+)
 from actimetry.llm.fingerprints import hexadecimal
 from actimetry.llm.urls import url_host, url_path
 from actimetry.sources.tables import read_table
@@ -130,3 +144,38 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The length, symbol and repetition counts of every document, and whether it passes the quality rules."""
     judged = quality_rules.judge(_documents(spark, folder).select("doc_id", "text"))
     return judged.drop("text")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 400 bytes that occur elsewhere."""
+    text = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    cut = repeated_passages.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        text.alias("n_bytes"),
+        (text - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between lines and rearranged for training to fill the gap, as digests."""
+    cut = fill_in_middle.transform(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.char_length("prefix").cast("long").alias("prefix_chars"),
+        F.char_length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh has the next label, as if mislabelled."""
+    number = F.col("vec_id")
+    label = F.when(number % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.mine_hard_negatives(rows, number % 100 == 0)
