@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actimetry.llm.suffix_array import rolling_hashes, same_as_previous
-from actimetry.llm.text import carried, stored
+from actimetry.llm.text import carried, stored, written
 
 #: Bytes whose hash can be an anchor.
 RUN = 40
@@ -155,11 +155,11 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``doc`` and ``twin``, which together name a document, and ``text`` (binary).
     """
     ranges = [*NAME, "first", "last"]
-    pieces = stored(texts.mapInPandas(_pieces(length), PIECE).withColumn("copies", F.lit(1)))
+    pieces = written(texts.mapInPandas(_pieces(length), PIECE), "text-pieces").withColumn("copies", F.lit(1))
     found = []
     for strings in (*RANGES, None):
         rest = [F.first(c).alias(c) for c in pieces.columns if c not in ("core", "hull", "copies")]
-        kinds = stored(pieces.groupBy("core", "hull").agg(F.sum("copies").alias("copies"), *rest))
+        kinds = written(pieces.groupBy("core", "hull").agg(F.sum("copies").alias("copies"), *rest), "piece-kinds")
         known = kinds.where("copies > 1").select("core", "hull")
         found.append(pieces.where("copies = 1").join(known, ["core", "hull"], "left_semi").select(ranges))
         groups = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
