@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from actimetry.sinks.locations import fresh_location
-
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,10 +49,3 @@ def stored(rows: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` as a new Parquet dataset in the shared folder: like :func:`stored`, but compressed, for large tables."""
-    path = fresh_location(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
