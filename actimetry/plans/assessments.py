@@ -293,6 +293,69 @@ def _utc_time(text: Column) -> Column:
     return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z$"), text.try_cast("timestamp"))
 
 
+#: Columns of the curated table of attempts.
+CURATED_COLUMNS = (
+    "user_exam_id",
+    "base_exam_id",
+    "exam_name",
+    "started_at",
+    "created_at",
+    "arrived_at",
+    "max_attempts",
+    "certification",
+    "delivery_count",
+)
+#: As a variant the id keeps its JSON type: only a text is an id.
+_ID = T.StructField("user_exam_id", T.VariantType())
+
+
+def _user_exam_id(doc: str) -> Column:
+    value = F.col(f"{doc}.user_exam_id")
+    return F.when(F.schema_of_variant(value) == "STRING", F.nullif(F.try_variant_get(value, "$", "string"), F.lit("")))
+
+
+def unusable_messages(log: DataFrame) -> DataFrame:
+    """``partition``, ``offset`` and unchanged ``value`` of messages that are no attempt with a ``user_exam_id``."""
+    parsed = parse_once(log, parse_object(decoded_value(), T.StructType([_ID])), ("partition", "offset", "value"))
+    return parsed.where(_user_exam_id("doc").isNull()).select("partition", "offset", "value")
+
+
+def attempt_deliveries(log: DataFrame) -> DataFrame:
+    """One typed row for each message that is an attempt: the curated columns with its ``partition`` and ``offset``.
+
+    Values that can't be read as their type are NULL.
+    """
+    fields = [f for f in ATTEMPT.fields if f.name not in ("sequences", "user_exam_id")]
+    schema = T.StructType([*fields, _ID])
+    copies = parse_once(log, parse_object(decoded_value(), schema), ("timestamp", "partition", "offset"))
+    attempts = copies.select("*", _user_exam_id("doc").alias("user_exam_id")).where(F.col("user_exam_id").isNotNull())
+    whole = F.regexp_extract("doc.max_attempts", r"^(-?\d+)(?:\.0+)?$", 1)
+    certification = F.col("doc.certification")
+    return attempts.select(
+        "user_exam_id",
+        "doc.base_exam_id",
+        "doc.exam_name",
+        _utc_time(F.col("doc.started_at")).alias("started_at"),
+        _epoch_time(F.col("doc.keen_created_at")).alias("created_at"),
+        F.col("timestamp").alias("arrived_at"),
+        "partition",
+        "offset",
+        whole.try_cast("int").alias("max_attempts"),
+        F.when(certification.isin("true", "false"), certification == "true").alias("certification"),
+        F.lit(1).cast("long").alias("delivery_count"),
+    )
+
+
+def merge_deliveries(rows: DataFrame) -> DataFrame:
+    """One row for each ``user_exam_id``, from its earliest delivery by time, partition and offset; counts add up."""
+    arrival = F.struct("arrived_at", "partition", "offset")
+    values = F.struct(*[c for c in rows.columns if c not in ("user_exam_id", "delivery_count")])
+    merged = rows.groupBy("user_exam_id").agg(
+        F.min_by(values, arrival).alias("first"), F.sum("delivery_count").alias("delivery_count")
+    )
+    return merged.select("user_exam_id", "first.*", "delivery_count").select(*rows.columns)
+
+
 def curate_attempts(log: DataFrame, path: str, set_aside_path: str) -> DataFrame:
     """Store one typed row per ``user_exam_id`` at ``path``, and the messages without one at ``set_aside_path``.
 
@@ -301,40 +364,29 @@ def curate_attempts(log: DataFrame, path: str, set_aside_path: str) -> DataFrame
     can't be read as their type are NULL. Messages set aside keep partition,
     offset and their bytes. Both datasets are new; the first is returned read back.
     """
-    fields = [f for f in ATTEMPT.fields if f.name not in ("sequences", "user_exam_id")]
-    # As a variant the id keeps its JSON type: only a text is an id.
-    schema = T.StructType([*fields, T.StructField("user_exam_id", T.VariantType())])
-
-    def user_exam_id(doc: str) -> Column:
-        value = F.col(f"{doc}.user_exam_id")
-        return F.when(F.schema_of_variant(value) == "STRING", F.nullif(F.try_variant_get(value, "$", "string"), F.lit("")))
-
-    place = ("partition", "offset")
-    ids = T.StructType([schema["user_exam_id"]])
-    unusable = parse_once(log, parse_object(decoded_value(), ids), (*place, "value")).where(user_exam_id("doc").isNull())
-    write_new_parquet(unusable.select(*place, "value"), set_aside_path)
-
-    copies = parse_once(log, parse_object(decoded_value(), schema), ("timestamp", *place)).select(
-        user_exam_id("doc").alias("user_exam_id"),
-        F.struct("timestamp", *place).alias("arrival"),
-        F.struct(*[F.col(f"doc.{f.name}") for f in fields]).alias("doc"),
-    )
-    first = (
-        copies.where(F.col("user_exam_id").isNotNull())
+    write_new_parquet(unusable_messages(log), set_aside_path)
+    return write_new_parquet(merge_deliveries(attempt_deliveries(log)).select(*CURATED_COLUMNS), path)
+
+
+def duplicate_deliveries(log: DataFrame) -> DataFrame:
+    """Attempts delivered more than once, with the longest time between successive deliveries.
+
+    ``first_arrived_at`` and ``last_arrived_at`` are the earliest and latest
+    message times. Deliveries at one time leave no gap.
+    """
+    copies = attempt_deliveries(log).select("user_exam_id", "arrived_at")
+    # Equal times are one step of the sequence, so an attempt repeated at once costs one row.
+    moments = copies.groupBy("user_exam_id", "arrived_at").agg(F.count(F.lit(1)).alias("copies"))
+    before = F.lag("arrived_at").over(Window.partitionBy("user_exam_id").orderBy("arrived_at"))
+    gap = (F.unix_micros("arrived_at") - F.unix_micros(before)) / 1_000_000
+    return (
+        moments.withColumn("gap", F.coalesce(gap, F.lit(0.0)))
         .groupBy("user_exam_id")
-        .agg(F.min_by(F.struct("arrival", "doc"), "arrival").alias("first"), F.count(F.lit(1)).alias("delivery_count"))
-        .select("user_exam_id", "first.doc.*", F.col("first.arrival.timestamp").alias("arrived_at"), "delivery_count")
-    )
-    whole = F.regexp_extract("max_attempts", r"^(-?\d+)(?:\.0+)?$", 1)
-    curated = first.select(
-        "user_exam_id",
-        "base_exam_id",
-        "exam_name",
-        _utc_time(F.col("started_at")).alias("started_at"),
-        _epoch_time(F.col("keen_created_at")).alias("created_at"),
-        "arrived_at",
-        whole.try_cast("int").alias("max_attempts"),
-        F.when(F.col("certification").isin("true", "false"), F.col("certification") == "true").alias("certification"),
-        "delivery_count",
+        .agg(
+            F.sum("copies").alias("delivery_count"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.max("gap").alias("longest_gap_seconds"),
+        )
+        .where("delivery_count > 1")
     )
-    return write_new_parquet(curated, path)

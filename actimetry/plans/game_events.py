@@ -340,37 +340,66 @@ def player_summaries(spark: SparkSession, path: str) -> DataFrame:
     return spark.sql(PLAYER_SUMMARIES)
 
 
-def player_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of play of every ``Host``: its events with at most ``gap_minutes`` from one to the next.
+def event_spans(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans of play (``Host, first, last, event_count, action_count``): the events of one gap-long slot of the clock.
 
-    ``events`` are those of :func:`message_events`. ``action_count`` leaves out
-    events without a type and ``default`` hits. Events within one gap-long slot
-    of the clock always share a session, so they are summed first: however
-    busy a player is, ordering sees one row for each slot.
+    These always share a session. So however busy a player is, ordering sees
+    one row for each slot.
     """
-    gap = gap_minutes * MICROS_PER_MINUTE
-    at = F.unix_micros("event_time")
-    slots = (
-        events.where(F.col("Host").isNotNull())
-        .groupBy("Host", F.floor(at / gap).alias("slot"))
+    at = F.col("event_time")
+    single = events.where(F.col("Host").isNotNull()).select(
+        "Host",
+        at.alias("first"),
+        at.alias("last"),
+        F.lit(1).alias("event_count"),
+        F.coalesce((F.col("event_type") != "default").cast("int"), F.lit(0)).alias("action_count"),
+    )
+    return _spans_by_slot(single, gap_minutes)
+
+
+def _spans_by_slot(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    slot = F.floor(F.unix_micros("first") / (gap_minutes * MICROS_PER_MINUTE))
+    return (
+        spans.groupBy("Host", slot.alias("slot"))
         .agg(
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count(F.lit(1)).alias("event_count"),
-            F.count_if(F.col("event_type") != "default").alias("action_count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("event_count").alias("event_count"),
+            F.sum("action_count").alias("action_count"),
         )
+        .drop("slot")
     )
-    sessions = merge_successive(
-        slots,
+
+
+def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Spans that overlap or lie at most ``gap_minutes`` apart, merged into sessions; sessions are spans, too."""
+    earlier = Window.partitionBy("Host").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # An early span can reach beyond the ones after it.
+    reach = F.max(F.unix_micros("last")).over(earlier)
+    return merge_successive(
+        _spans_by_slot(spans, gap_minutes),
         ["Host"],
-        lambda before: F.unix_micros("first") - F.unix_micros(before("last")) <= gap,
+        lambda before: F.unix_micros("first") - reach <= gap_minutes * MICROS_PER_MINUTE,
         ["event_count", "action_count"],
     )
-    return sessions.select(
+
+
+def session_columns(spans: DataFrame) -> DataFrame:
+    """Merged spans as sessions: ``Host, session_start, session_end, event_count, action_count``."""
+    return spans.select(
         "Host", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "event_count", "action_count"
     )
 
 
+def player_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of play of every ``Host``: its events with at most ``gap_minutes`` from one to the next.
+
+    ``events`` are those of :func:`message_events`. ``action_count`` leaves out
+    events without a type and ``default`` hits.
+    """
+    return session_columns(merge_spans(event_spans(events, gap_minutes), gap_minutes))
+
+
 # ------------------------------------------------------------- applying deletes
 
 
