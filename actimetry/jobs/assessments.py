@@ -153,3 +153,8 @@ def exam_attempts_curated(spark: SparkSession, folder: str) -> DataFrame:
         fresh_location(spark, "exam_attempts_curated"),
         fresh_location(spark, "exam_messages_set_aside"),
     )
+
+
+def exam_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts delivered more than once and the longest time between two deliveries in a row."""
+    return a.duplicate_deliveries(_log(spark, folder))

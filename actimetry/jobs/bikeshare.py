@@ -4,8 +4,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from actimetry.plans import bikeshare as b
+from actimetry.plans import fleet
 from actimetry.sinks.locations import fresh_location
 from actimetry.sources.tables import BIKE_STATIONS, BIKE_TRIPS, STATION_STATUS, read_table
 
@@ -222,3 +224,20 @@ def nearby_bikes_when_empty(spark: SparkSession, folder: str) -> DataFrame:
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected departures of every station in each hour of the last four weeks, from the trips before them."""
     return b.station_demand_forecast(_trips(spark, folder), days=28)
+
+
+def bikes_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips under way at once on each date: the peak, when it was first reached, and the mean."""
+    return fleet.trips_under_way(_trips(spark, folder))
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which stations bikes were carried rather than ridden, how often and after what pause."""
+    return fleet.bike_relocations(_trips(spark, folder))
+
+
+def trip_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme trip durations of each month, from stored daily summaries."""
+    daily = fleet.store_daily_durations(_trips(spark, folder), fresh_location(spark, "daily_durations"))
+    month = F.trunc("trip_date", "month")
+    return fleet.duration_percentiles(daily.withColumn("month_start", month), "month_start")

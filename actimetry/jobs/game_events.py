@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from actimetry.plans import game_events as g
+from actimetry.plans import players
 from actimetry.sinks.datasets import describe_table
 from actimetry.sinks.locations import fresh_location
 from actimetry.sinks.topics import publish_messages
@@ -174,3 +175,13 @@ def game_delete_audit(spark: SparkSession, folder: str) -> DataFrame:
     # Only events that take part, and the columns the audit reads, are stored.
     events = g.item_events(g.message_events(g.without_retries(_log(spark, folder)))).drop("Accept", "User_Agent")
     return g.delete_audit(g.stage_events(events))
+
+
+def game_item_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every wooden item bought, with its upgrade and how and when it left the player."""
+    return players.item_journeys(g.message_events(_log(spark, folder)))
+
+
+def game_player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each date's new players are active again on later days."""
+    return players.player_retention(g.message_events(_log(spark, folder)))

@@ -25,6 +25,7 @@ NAMES = [
     "exam_topic_peek",
     "exam_question_quality",
     "exam_attempts_curated",
+    "exam_duplicate_deliveries",
 ]
 
 

@@ -25,6 +25,7 @@ NAMES = [
     "game_delete_application",
     "game_delete_audit",
     "game_player_sessions",
+    "game_player_retention",
 ]
 
 
