@@ -24,7 +24,7 @@ from actimetry.llm import boosting
 from actimetry.llm.page_layouts import MARK, compose
 from actimetry.llm.text import carried
 
-TRAINING_PAGES = 250
+TRAINING_PAGES = 500
 
 #: Elements that start a block, in groups that count as alike.
 GROUPS = {
@@ -60,6 +60,8 @@ ASIDE = frozenset(
     "consent notice alert popup modal newsletter subscribe share social related recommended widget breadcrumb breadcrumbs pagination login "
     "signup search form copyright legal toolbar banner contentinfo complementary".split()
 )
+#: Shares of a page's text from which an element wraps the page, without and with a headline inside.
+MOST, MUCH = 0.75, 0.4
 TALK = frozenset("comment comments disqus reply replies respond discussion reviews".split())
 
 
@@ -127,6 +129,21 @@ def parse(html: str) -> Page:
     return page
 
 
+def _wrappers(page: Page, plain: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Elements around most of the page, by their text outside links (``plain``).
+
+    Their tag or names, such as a form or ``has-sidebar``, describe the page and not the
+    text inside. With a headline or an article inside, a smaller part is enough.
+    """
+    count = len(page.parent)
+    titled = np.array([t in ("h1", "article", "main") for t in page.tag])
+    for node in range(count - 1, 0, -1):
+        titled[page.parent[node]] |= titled[node]
+    share = plain / max(plain[0], 1)
+    element = np.array([t is None for t in page.text]) & (group != GROUPS["article"])
+    return element & ((share > MOST) | titled & (share > MUCH))
+
+
 def features(page: Page) -> np.ndarray:
     """One row for each node: its text, links and markup, its place, its neighbours, and the names on it and above it."""
     count = len(page.parent)
@@ -147,12 +164,15 @@ def features(page: Page) -> np.ndarray:
     alike_key = up * (max(GROUPS.values()) + 1) + group
     _, where, alike = np.unique(alike_key, return_inverse=True, return_counts=True)
     beside = (size[up] - size) / np.maximum(children[up] - 1, 1)
+    wraps = _wrappers(page, size - links, group)
+    group = np.where(wraps, GROUPS["div"], group)
     own, above = np.zeros((count, 3)), np.zeros((count, 7))
     depth = np.zeros(count)
     for node in range(1, count):
         if page.names[node]:
             words = set(re.findall("[a-z]+", page.names[node]))
-            own[node] = len(words & CONTENT) > 0, len(words & ASIDE) > 0, len(words & TALK) > 0
+            aside = not wraps[node]
+            own[node] = len(words & CONTENT) > 0, aside and len(words & ASIDE) > 0, aside and len(words & TALK) > 0
         above[node] = above[parent[node]]
         above[node, :3] += own[node]
         # Articles, menus, headers and footers, and sidebars and forms around the node or being it.

@@ -49,6 +49,11 @@ COMMENTS = (
 )
 COMMENT = ('<div class="comment"><p>{}</p></div>', "<p>{}</p>", '<li class="reply">{}</li>')
 HEADERS = ("<header><p>{}</p></header>", '<div id="header"><h2>{}</h2></div>', '<div class="site-header">{}</div>', "<header><h1>{}</h1></header>")
+#: Around the whole page or its article; the names tell about the page, not about what is inside.
+WRAPPERS = (
+    "<div class=wrap>{}</div>", '<div class="has-sidebar">{}</div>', '<div class="content-sidebar-wrap">{}</div>', '<form action="/">{}</form>',
+    '<div class="comments-open header-fixed">{}</div>', "<div><div>{}</div></div>",
+)
 FOOTERS = ("<footer>{}</footer>", '<div class="footer"><p>{}</p></div>', '<div id="footer">&copy; {}</div>', "<footer><p>{}</p></footer>")
 
 
@@ -82,9 +87,11 @@ def compose(seed: int) -> str:
     parts = [
         maybe(0.5, lambda: one(HEADERS, words(2, 15))), maybe(0.9, lambda: one(MENUS, links(3, 9))), maybe(0.5, note),
         maybe(0.2, lambda: one(FORMS, words(1, 12))), maybe(0.3, side),
-        one(ARTICLES, "".join(body) + maybe(0.1, lambda: one(MENUS, links(2, 5)))),
+        one(ARTICLES if draw.random() < 0.7 else WRAPPERS, "".join(body) + maybe(0.1, lambda: one(MENUS, links(2, 5)))),
         maybe(0.3, side), maybe(0.4, talk), maybe(0.3, note), maybe(0.2, lambda: one(MENUS, links(3, 9))),
         maybe(0.1, lambda: one(FORMS, words(1, 12))), maybe(0.9, lambda: one(FOOTERS, words(3, 30))),
     ]
     inside = "".join(parts)
-    return f"<html><head><title>{words(2, 8)}</title></head><body>{maybe(0.3, lambda: '<div class=wrap>')}{inside}</body></html>"
+    if draw.random() < 0.4:
+        inside = one(WRAPPERS, inside)
+    return f"<html><head><title>{words(2, 8)}</title></head><body>{inside}</body></html>"

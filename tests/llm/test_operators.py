@@ -340,3 +340,23 @@ def test_toxic_texts_by_their_words(spark):
     found = toxicity.score(documents.where("doc_id >= 300"), index)
     assert found.where("(score >= 0.5) != (label = 1)").count() == 0
     assert found.where("label = 1 and size(evidence) = 0").count() == 0
+
+
+HEADLINE = "<h1>The headline of it</h1>" + "".join(
+    f"<p>{n} words make a sentence, and one more of them follows here. Then it goes on for a while.</p>" for n in ("One", "Two", "Three", "Four")
+)
+NAV = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>'
+END = '<div class="sidebar"><p>Read our new letter every week.</p></div><footer>Imprint and legal things</footer>'
+
+
+@pytest.mark.parametrize(
+    "names", ["no-sidebar", "has-sidebar", "header-fixed", "comments-open", "footer-widgets", "ad-free", "social", "content-sidebar-wrap"]
+)
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>", '<div class="post has-comments">{}</div>'])
+@pytest.mark.parametrize(
+    "page", ['<body class="{names}">{nav}{article}{end}', '<body>{nav}<div class="{names}">{article}</div>{end}', "<body><form>{nav}{article}{end}</form>"]
+)
+def test_names_around_a_page_do_not_reject_its_article(names, article, page):
+    html = page.format(names=names, nav=NAV, article=article.format(HEADLINE), end=END)
+    expected = " ".join(re.sub("<[^>]*>", " ", HEADLINE).split())
+    assert main_text.extract([html], main_text.trained()) == [expected]
