@@ -1,20 +1,20 @@
 """Scoring texts by their nearest labelled examples.
 
-A text and every example are vectors of TF-IDF weights; the examples with the
-largest cosine vote on the label, each with its cosine as weight. The terms are
-those that labelled texts tie to the label: words that say nothing about it
-would only make texts of one language or subject look alike.
+A text and every example are vectors of TF-IDF weights over all terms; the
+examples with the largest cosine vote on the label, each with its cosine as weight. Terms that
+labelled texts tie to label 1 weigh more: otherwise language and subject
+decide which texts look alike. No term is left out, so a copy of an example finds
+it with cosine 1, whatever its words.
 
 The examples are held in an inverted index in blocks. For each term a block
 stores its largest weight, so the sum of these bounds every cosine in the
-block. Blocks are read from the highest bound down until no other block can
+block. The blocks of highest bound are read first, then those that can still
 hold a nearer example: the nearest ones are exact.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +22,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actimetry.llm.text import carried, lower_ascii
+from actimetry.llm.text import carried, lower_ascii, stored
 
 #: Examples in a block of the index.
 BLOCK = 64
 #: ASCII punctuation ends a term; letters are compared in lower case.
 SPLITTING = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TERMS = bytes(32 if chr(b) in SPLITTING else ord(chr(b).lower()) if b < 128 else b for b in range(256))
-#: How sure a term's tie to the label must be. Among many thousand terms, some look tied by chance.
-STANDARD_ERRORS = 4
+#: How sure a term's tie to the label must be, in standard errors, and how much more a term weighs that always comes with it.
+STANDARD_ERRORS, BOOST = 2, 20
+#: Blocks that are read before any is ruled out.
+FIRST_BLOCKS = 8
 #: The share of all examples votes as well, with the weight of this cosine.
 PRIOR_WEIGHT = 0.5
 
@@ -39,50 +41,57 @@ def _terms(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(TERMS).split()
 
 
+def _ranges(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` up to its ``stop``, and the range that each belongs to."""
+    sizes = stop - first
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) - (np.cumsum(sizes) - sizes - first)[of], of
+
+
 @dataclass(frozen=True)
 class LabelledIndex:
     """Labelled examples as a block-max inverted index.
 
-    Example ``i`` has id ``ids[i]`` and label ``labels[i]``. The postings of term
-    ``t`` in block ``b`` are ``first[t, b]`` to ``first[t, b + 1]`` of ``example`` and
-    ``weight``; ``most[t, b]`` is the largest weight among them. ``silent`` is
-    the share of label 1 among examples without any term, ``share`` among all.
+    Example ``i`` has id ``ids[i]``, label ``labels[i]`` and stands for ``stands_for[i]``
+    labelled texts, 1 on average. A cell holds the postings of one term in one
+    block: those of term ``t`` are cells ``cells[t]`` to ``cells[t + 1]``. Cell ``c`` lies in ``block[c]``, its
+    largest weight is ``most[c]``, and its postings are ``first[c]`` to ``first[c + 1]`` of ``example`` and
+    ``weight``. ``share`` is the share of label 1 among all labelled texts.
     """
 
     terms: dict[bytes, int]
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
+    stands_for: np.ndarray
+    cells: np.ndarray
+    block: np.ndarray
+    most: np.ndarray
     first: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    most: np.ndarray
-    silent: float
     share: float
 
     @staticmethod
-    def build(terms: dict[bytes, int], idf: np.ndarray, examples: pd.DataFrame, silent: float, share: float) -> LabelledIndex:
-        """``examples`` has id, label, and the arrays ``term`` and ``times``."""
-        # Alike examples share blocks, which keeps the bounds tight.
-        rows = sorted(
-            ((sorted(zip(t, n, strict=True)), i, y) for i, y, t, n in examples[["id", "label", "term", "times"]].itertuples(index=False)),
-            key=lambda row: (row[0], row[1]),
-        )
-        blocks = len(rows) // BLOCK + 1
-        postings = []
-        for number, (vector, _, _) in enumerate(rows):
-            weights = np.array([n for _, n in vector]) * idf[[t for t, _ in vector]]
-            weights /= np.linalg.norm(weights)
-            postings += [(t, number, w) for (t, _), w in zip(vector, weights, strict=True)]
-        table = np.array(sorted(postings), dtype=np.float64).reshape(-1, 3)
-        cell = (table[:, 0] * blocks + table[:, 1] // BLOCK).astype(np.int64)
-        most = np.zeros(len(terms) * blocks)
-        np.maximum.at(most, cell, table[:, 2])
-        first = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))
-        first = np.stack([first[:-1], first[1:]], axis=1).reshape(len(terms), blocks, 2)
+    def build(terms: dict[bytes, int], idf: np.ndarray, examples: pd.DataFrame, share: float) -> LabelledIndex:
+        """``examples`` has id, label, and the arrays ``term`` (without repeats) and ``times``."""
+        # Examples of one label share blocks, and those that begin with the same terms, which keeps the bounds tight.
+        examples = examples.assign(least=[tuple(sorted(t)[:3]) for t in examples["term"]]).sort_values(["label", "least", "id"])
+        labels = examples["label"].to_numpy(np.float64)
+        number = np.repeat(np.arange(len(examples)), [len(t) for t in examples["term"]])
+        term = np.concatenate([np.empty(0, np.int64), *examples["term"]]).astype(np.int64)
+        weight = np.concatenate([np.empty(0), *examples["times"]]) * idf[term]
+        weight /= np.sqrt(np.bincount(number, weight**2, len(examples)))[number]
+        order = np.lexsort((number, term))
+        term, number, weight = term[order], number[order], weight[order]
+        cell = term * (len(examples) // BLOCK + 1) + number // BLOCK
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        common = labels.mean() if len(labels) else 0
+        stands_for = np.where(labels == 1, share / max(common, 1e-9), (1 - share) / max(1 - common, 1e-9))
         return LabelledIndex(
-            terms, idf, np.array([i for _, i, _ in rows]), np.array([y for _, _, y in rows], dtype=np.float64),
-            first, table[:, 1].astype(np.int64), table[:, 2], most.reshape(len(terms), blocks), silent, share,
+            terms, idf, examples["id"].to_numpy(np.int64), labels, stands_for,
+            np.searchsorted(term[first], np.arange(len(terms) + 1)), (number // BLOCK)[first],
+            np.maximum.reduceat(weight, first) if len(first) else weight, np.append(first, len(weight)), number, weight, float(share),
         )
 
     def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,98 +99,86 @@ class LabelledIndex:
         terms = np.fromiter(counts, dtype=np.int64, count=len(counts))
         query = np.fromiter(counts.values(), dtype=np.float64, count=len(counts)) * self.idf[terms]
         query /= np.linalg.norm(query)
-        bounds = query @ self.most[terms]
-        numbers, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            # Rounding must not hide an equal cosine.
-            if bounds[block] <= 0 or len(cosines) == k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, query, strict=True):
-                begin, end = self.first[term, block]
-                sums[self.example[begin:end] - block * BLOCK] += weight * self.weight[begin:end]
-            hit = np.flatnonzero(sums)
-            numbers = np.concatenate([numbers, block * BLOCK + hit])
-            cosines = np.concatenate([cosines, sums[hit]])
-            order = np.lexsort((numbers, -cosines.round(9)))[:k]
-            numbers, cosines = numbers[order], cosines[order]
-        return numbers, cosines
-
-    def score(self, counts: dict[int, int], k: int) -> tuple[float, list[int]]:
+        cells, of = _ranges(self.cells[terms], self.cells[terms + 1])
+        query = query[of]
+        bounds = np.bincount(self.block[cells], query * self.most[cells], len(self.ids) // BLOCK + 1)
+
+        def cosines(chosen: np.ndarray) -> np.ndarray:
+            within = chosen[self.block[cells]]
+            postings, cell = _ranges(self.first[cells[within]], self.first[cells[within] + 1])
+            return np.bincount(self.example[postings], query[within][cell] * self.weight[postings], len(self.ids))
+
+        early = np.zeros(len(bounds), bool)
+        early[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        found = cosines(early)
+        # Rounding must not hide an equal cosine.
+        reached = np.partition(found, -k)[-k] if len(found) >= k else 0
+        found += cosines(~early & (bounds > 0) & (bounds >= reached - 1e-9))
+        order = np.lexsort((np.arange(len(found)), -found.round(9)))[:k] if len(found) <= 4 * k else self._first(found, k)
+        order = order[found[order] > 0]
+        return order, found[order]
+
+    @staticmethod
+    def _first(found: np.ndarray, k: int) -> np.ndarray:
+        near = np.flatnonzero(found >= np.partition(found, -k)[-k] - 1e-9)
+        return near[np.lexsort((near, -found[near].round(9)))][:k]
+
+    def score(self, text: str, k: int) -> tuple[float, list[int]]:
         """The weighted share of label 1 among the nearest examples, and their ids."""
+        counts = Counter(self.terms[w] for w in _terms(text) if w in self.terms)
         if not counts:
-            return self.silent, []
+            return self.share, []
         numbers, cosines = self.nearest(counts, k)
-        votes = (cosines * self.labels[numbers]).sum() + PRIOR_WEIGHT * self.share
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[numbers].tolist()
-
-
-def _telling_terms(examples: DataFrame, count: int, labelled: int, terms: int, lift: float) -> pd.DataFrame:
-    """Terms (term, held, labelled) whose examples have label 1 at least ``lift`` times as often as all, surely."""
-    words = F.filter(F.split(F.translate(lower_ascii(F.col("text")), SPLITTING, " " * len(SPLITTING)), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    held, rate = F.col("held"), F.col("labelled") / F.col("held")
-    # The lower end of Wilson's interval.
-    z = STANDARD_ERRORS
-    sure = (rate + z**2 / 2 / held - z * F.sqrt(rate * (1 - rate) / held + (z / 2 / held) ** 2)) / (1 + z**2 / held)
-    return (
-        examples.select("label", F.explode(F.array_distinct(words)).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("held"), F.sum("label").alias("labelled"))
-        .where(sure > min(0.5, lift * labelled / count))
-        .orderBy(F.desc(sure), "term")
-        .limit(terms)
-        .toPandas()
-    )
+        votes = cosines * self.stands_for[numbers]
+        score = (votes @ self.labels[numbers] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT)
+        return float(score), self.ids[numbers].tolist()
+
+
+def _distinct_terms(rows: DataFrame) -> DataFrame:
+    words = F.split(F.translate(lower_ascii(F.col("text")), SPLITTING, " " * len(SPLITTING)), r"[\x20\x09-\x0D]+")
+    return rows.select("label", F.explode(F.array_distinct(F.filter(words, lambda w: w != ""))).alias("term"))
+
+
+def term_weights(held: np.ndarray, labelled: np.ndarray, count: int, positive: int) -> np.ndarray:
+    """IDF of terms that ``held`` of ``count`` texts hold, ``labelled`` of them with label 1; more for terms tied to it."""
+    rate, z = labelled / held, STANDARD_ERRORS
+    # The lower end of Wilson's interval, so that rare terms need better evidence.
+    sure = (rate + z**2 / 2 / held - z * np.sqrt(rate * (1 - rate) / held + (z / 2 / held) ** 2)) / (1 + z**2 / held)
+    tied = np.maximum(sure - min(2 * positive / count, 0.5), 0)
+    return np.log((count + 1) / (held + 0.5)) * (1 + BOOST * tied)
 
 
-def fit(
-    labelled: DataFrame,
-    key: str = "doc_id",
-    text: str = "text",
-    label: str = "label",
-    examples: int = 20_000,
-    terms: int = 2_000,
-    lift: float = 2.0,
-) -> LabelledIndex | None:
-    """An index of about ``examples`` labelled texts over at most ``terms`` terms.
+def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", examples: int = 2_000) -> LabelledIndex | None:
+    """An index of about ``examples`` labelled texts of each label, or all if there are fewer.
 
-    The sample is drawn by a hash of the key, the same in every run. Rows with a
-    NULL text or label teach nothing; without any others there is no index.
+    They are drawn by a hash of the key, the same in every run; terms are
+    counted over all labelled texts. Rows with a NULL text or label teach nothing;
+    without any others there is no index.
     """
-    rows = labelled.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
+    rows = labelled.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), (F.col(label) == 1).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isNotNull()
     )
-    total = labelled.where(F.col(label).isNotNull()).count()
+    count, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not count:
+        return None
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit("example"), "id"), 11) / F.lit(float(1 << 53))
-    sample = rows.where(drawn * total < examples).persist()
-    try:
-        count, positive = sample.agg(F.count("*"), F.sum("label")).first()
-        if not count:
-            return None
-        found = _telling_terms(sample, count, positive, terms, lift)
-        names = {t.encode(): n for n, t in enumerate(found["term"])}
-        idf = np.log((count + 1) / (found["held"].to_numpy(np.float64) + 0.5))
-
-        def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                counted = [Counter(names[w] for w in _terms(t) if w in names) for t in batch["text"]]
-                batch = batch.assign(term=[list(c) for c in counted], times=[list(c.values()) for c in counted])
-                yield batch[["id", "label", "term", "times"]]
-
-        held = sample.mapInPandas(vectors, "id long, label int, term array<int>, times array<int>").toPandas()
-    finally:
-        sample.unpersist()
-    some = held["term"].map(len) > 0
-    share = positive / count
-    silent = (held.loc[~some, "label"].sum() + share) / ((~some).sum() + 1)
-    return LabelledIndex.build(names, idf, held[some].fillna({"id": -1}), float(silent), float(share))
+    sample = stored(rows.where(drawn * F.when(F.col("label") == 1, positive).otherwise(count - positive) < examples))
+    # Only terms of examples can match, so only those leave the cluster.
+    counted = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("held"), F.sum("label").alias("labelled"))
+    found = counted.join(_distinct_terms(sample).select("term").distinct(), "term").toPandas()
+    names = {t.encode(): n for n, t in enumerate(found["term"])}
+    idf = term_weights(found["held"].to_numpy(np.float64), found["labelled"].to_numpy(np.float64), count, positive)
+    texts = sample.toPandas()
+    counts = [Counter(names[w] for w in _terms(t) if w in names) for t in texts.pop("text")]
+    texts = texts.assign(term=[list(c) for c in counts], times=[list(c.values()) for c in counts]).fillna({"id": -1})
+    return LabelledIndex.build(names, idf, texts[texts["term"].map(len) > 0], positive / count)
 
 
 def score(documents: DataFrame, index: LabelledIndex | None, text: str = "text", neighbours: int = 25) -> DataFrame:
     """Adds ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) to every document.
 
     A text without any known term, NULL and empty ones included, has no
-    neighbours and gets the share of label 1 among examples like it. Without an
+    neighbours and gets the share of label 1 among labelled texts. Without an
     index every score is 0. Added columns replace columns of the same name.
     """
     packed = documents.select(carried(documents, "score", "evidence"), F.col(text).alias("text"))
@@ -192,13 +189,10 @@ def score(documents: DataFrame, index: LabelledIndex | None, text: str = "text",
     @F.pandas_udf("score double, evidence array<long>")
     def vote(texts: pd.Series) -> pd.DataFrame:
         found, known = shared.value, {}
-        results = []
+        texts = texts.fillna("")
         for value in texts:
-            counts = Counter(found.terms[w] for w in _terms(value or "") if w in found.terms)
-            vector = tuple(sorted(counts.items()))
-            if vector not in known:
-                known[vector] = found.score(dict(vector), neighbours)
-            results.append(known[vector])
-        return pd.DataFrame(results, columns=["score", "evidence"])
+            if value not in known:
+                known[value] = found.score(value, neighbours)
+        return pd.DataFrame([known[value] for value in texts], columns=["score", "evidence"])
 
     return packed.withColumn("found", vote("text")).select("row.*", "found.score", "found.evidence")

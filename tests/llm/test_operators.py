@@ -318,7 +318,7 @@ def test_nearest_examples_are_exact(spark):
     known = {t.encode(): n for n, t in enumerate(terms)}
     idf = np.linspace(1, 2, 12)
     held = [(i, y, *zip(*sorted(Counter(known[w.encode()] for w in t.split()).items()), strict=True)) for i, t, y in rows]
-    index = toxicity.LabelledIndex.build(known, idf, pd.DataFrame(held, columns=["id", "label", "term", "times"]), 0.5, 0.5)
+    index = toxicity.LabelledIndex.build(known, idf, pd.DataFrame(held, columns=["id", "label", "term", "times"]), 0.5)
 
     def vector(counts):
         v = np.zeros(12)
@@ -333,6 +333,16 @@ def test_nearest_examples_are_exact(spark):
         assert cosines == pytest.approx(sorted(every @ vector(query), reverse=True)[:10])
 
 
+def test_a_copy_finds_its_example_whatever_its_words(spark):
+    # Every third text is toxic by an insult of its own (made up), so no term is tied to the label.
+    rows = [(i, f"{prose('en', 30, i)} insult{i}", int(i % 3 == 0)) for i in range(300)]
+    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    for i, text, _ in rows[:60]:
+        counts = Counter(index.terms[w] for w in toxicity._terms(text))
+        numbers, cosines = index.nearest(counts, 5)
+        assert index.ids[numbers[0]] == i and cosines[0] == pytest.approx(1)
+
+
 def test_toxic_texts_by_their_words(spark):
     rows = [(i, prose("en", 40, i) + (" Grumblefrog!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
