@@ -2,11 +2,13 @@
 
 A line is boilerplate on a site if the share of the site's pages that hold it
 is above a limit. Pages with the same main line count as one, so an article
-that a site shows at many addresses is not taken for boilerplate. The main line
-is the longest, where lines weigh less the more pages hold them. Counting needs
-only hashes and lengths of lines, summed where they are read. The boilerplate lines of a site are few however many pages it has: if its
-pages have L different lines on average and the limit is r, at most L / r lines
-can be above it. So they travel to the pages as one small set for each site,
+that a site shows at many addresses is not taken for boilerplate. Lines weigh
+more the longer they are and the fewer pages hold them; those on more than half of the
+pages weigh nothing. Among a page's heavy lines, the main one is that on most
+pages, so copies that differ in some lines still share it. Counting needs
+only hashes and lengths of lines, summed where they are read. The boilerplate
+lines of a site are few however many pages it has: if its pages have L different
+lines on average and the limit is r, at most L / r lines can be above it. So they travel to the pages as one small set for each site,
 and every page drops its lines in place.
 """
 
@@ -68,10 +70,14 @@ def _repeated_lines(split: DataFrame, most_share: float, small_share: float, lea
         "site", "held", "total", F.map_from_entries("repeated").alias("rarity")
     )
 
-    def weight(x: Column) -> Column:
-        return x["size"] * F.log1p(F.coalesce(F.try_element_at("rarity", x["line"]), total.cast("double")))
+    def weighed(x: Column) -> Column:
+        rarity = F.coalesce(F.try_element_at("rarity", x["line"]), total.cast("double"))
+        weight = F.when(rarity >= 2, x["size"] * F.log1p(rarity)).otherwise(0.0)
+        return F.struct(weight.alias("weight"), (-rarity).alias("spread"), x["line"].alias("line"))
 
-    main = F.array_max(F.transform("held", lambda x: F.struct(weight(x).alias("weight"), x["line"].alias("line"))))["line"]
+    sized = sized.withColumn("weighed", F.transform("held", weighed))
+    heavy = F.filter("weighed", lambda x: x["weight"] * 3 >= F.array_max("weighed")["weight"])
+    main = F.array_max(F.transform(heavy, lambda x: F.struct(x["spread"], x["weight"], x["line"])))["line"]
     known = F.filter("held.line", lambda x: F.map_contains_key("rarity", x))
     # Rows without a line stand for the group of pages itself.
     groups = sized.select("site", main.alias("main"), F.explode(F.concat(known, F.array(F.lit(None).cast("long")))).alias("line")).distinct()

@@ -26,6 +26,7 @@ from actimetry.llm import (
     url_reputation,
 )
 from actimetry.llm.fingerprints import hexadecimal
+from actimetry.llm.text import stored
 from actimetry.llm.urls import url_host, url_path
 from actimetry.sources.tables import read_table
 
@@ -126,8 +127,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_text_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every page without those that its site repeats on more than one page in fifty."""
-    pages = read_table(spark, folder, "pages")
-    kept = boilerplate.drop_site_lines(pages, url_host(F.col("url")), boilerplate.html_lines(F.col("html")))
+    lines = boilerplate.html_lines(F.col("html")).alias("lines")
+    # Splitting pages costs more than reading their lines again.
+    pages = stored(read_table(spark, folder, "pages").select("page_id", "url", lines))
+    kept = boilerplate.drop_site_lines(pages, url_host(F.col("url")), F.col("lines"))
     return kept.select("page_id", "url", F.col("site").alias("host"), "text", "n_lines", "n_dropped")
 
 
@@ -136,7 +139,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder).select("doc_id", "text", "source")
     mixed = mixing.mix(documents, key=["doc_id", "text"])
     return mixed.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
 
 

@@ -17,13 +17,25 @@ from actimetry.llm.text import WORD, carried
 
 WINDOW_WORDS = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin letters.
 STOP_WORDS = (
-    "the of and to in a is that it for was on are as with be by this from at "
-    "der die das und ist nicht ein eine mit von zu den dem des im auf für sich als auch "
-    "le la les de des et un une du en que qui dans pour est pas sur par au avec "
-    "el los las y que en un una por con para del no se su al lo como es"
+    "the of and to in a is that it for was on are as with be by this from at "  # English
+    "der die das und ist nicht ein eine mit von zu den dem des im auf für sich als auch "  # German
+    "le la les de des et un une du en que qui dans pour est pas sur par au avec "  # French
+    "el los las y que en un una por con para del no se su al lo como es "  # Spanish
+    "il di che e per con non una del della sono si da gli "  # Italian
+    "o os do da em um uma não com dos na ao mais "  # Portuguese
+    "het een van en dat niet op te zijn voor met "  # Dutch
+    "och att det som på är av för inte med den til og ikke "  # Swedish, Danish and Norwegian
+    "w i z na nie się do jest że to a je s v "  # Polish and Czech
+    "și în la cu nu este pe din "  # Romanian
+    "és az hogy nem egy "  # Hungarian
+    "ja on ei että oli se "  # Finnish
+    "ve bir bu da için ile "  # Turkish
+    "yang dan di ini itu dengan untuk"  # Indonesian
 ).split()
+#: UTF-8 bytes for each character from which a text isn't in Latin letters.
+OTHER_LETTERS = 1.5
 
 
 @dataclass(frozen=True)
@@ -31,6 +43,7 @@ class Rule:
     """Measure ``measure`` must lie between ``least`` and ``most``, both included; None is no bound.
 
     Shares say little about a short text: the rule holds from ``words`` words on.
+    A measure that is NULL breaks no rule.
     """
 
     measure: str
@@ -119,6 +132,7 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     counted = split.select(
         "row",
+        (F.octet_length("text") / F.length("text") < OTHER_LETTERS).alias("latin"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -136,7 +150,8 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
             "mean_word_chars": F.col("word_chars") / words,
             "symbols_per_word": F.col("n_symbols") / words,
             "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-            "stop_word_share": F.col("n_stop_words") / words,
+            # Other letters have no stop words here.
+            "stop_word_share": F.when(F.col("latin"), F.col("n_stop_words") / words),
             "duplicate_line_share": F.col("n_dup_lines") / lines,
             "bullet_line_share": F.col("n_bullet_lines") / lines,
             "ellipsis_line_share": F.col("n_ellipsis_lines") / lines,
@@ -174,5 +189,5 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text
         measured(documents, text)
         .withColumns({"base_failed": base_failed, "failed_rules": failed(rules)})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .select("row.*", *BASE, "base_failed", "failed_rules", "kept")
+        .select("row.*", *BASE, "base_failed", "kept", "failed_rules")
     )

@@ -249,6 +249,22 @@ def test_copied_articles_are_no_site_lines(spark, pages, copies):
     assert {r.doc_id: r.text for r in kept.collect()} == {i: f"seen {i} times\n{text}" for i, text in enumerate(own)}
 
 
+def test_long_notice_on_every_page_is_dropped(spark):
+    notice = "We use cookies. " * 30
+    rows = [(i, f"menu\n{notice}\nshort text {i}", "a") for i in range(50)]
+    kept = boilerplate.drop_site_lines(table(spark, rows), F.col("source"), boilerplate.text_lines(F.col("text")))
+    assert {r.text for r in kept.collect()} == {f"short text {i}" for i in range(50)}
+
+
+def test_copies_that_differ_in_their_longest_line_stay(spark):
+    shared = [prose("en", 30 + i, i) for i in range(5)]
+    article = lambda i: "\n".join([prose("de", 45, 900 + i), *shared])
+    own = [article(i) if i < 6 else prose("en", 40, i + 50) for i in range(200)]
+    rows = [(i, f"menu\n{text}", "a") for i, text in enumerate(own)]
+    kept = boilerplate.drop_site_lines(table(spark, rows), F.col("source"), boilerplate.text_lines(F.col("text")))
+    assert {r.doc_id: r.text for r in kept.collect()} == dict(enumerate(own))
+
+
 @pytest.mark.parametrize(("pages", "holding", "dropped"), [(1, 1, False), (2, 2, True), (3, 3, True), (3, 2, False), (4, 3, True), (4, 2, False)])
 def test_site_lines_of_small_sites(spark, pages, holding, dropped):
     own = [prose("en", 30, i) for i in range(pages)]
@@ -370,3 +386,12 @@ def test_names_around_a_page_do_not_reject_its_article(names, article, page):
     html = page.format(names=names, nav=NAV, article=article.format(HEADLINE), end=END)
     expected = " ".join(re.sub("<[^>]*>", " ", HEADLINE).split())
     assert main_text.extract([html], main_text.trained()) == [expected]
+
+
+def test_prose_of_other_languages_is_kept(spark):
+    italian = "la casa è vicina al mare e il vento porta la sabbia fino alla porta che non si chiude mai del tutto mentre"
+    russian = "дом стоит у моря и ветер несёт песок до самой двери которая никогда не закрывается до конца потому что"
+    texts = [" ".join(f"{w}{i if n % 4 == 0 else ''}" for i in range(5) for n, w in enumerate(t.split())) for t in (italian, russian)]
+    texts.append(" ".join(f"word{i}x" for i in range(100)))
+    found = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.kept for r in sorted(found)] == [True, True, False]
