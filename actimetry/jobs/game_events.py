@@ -162,7 +162,8 @@ def game_event_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_delete_application(spark: SparkSession, folder: str) -> DataFrame:
     """The event log after deletes take effect: producer retries, deletes and the actions they cancel are removed."""
-    return g.apply_deletes(g.message_events(g.without_retries(_log(spark, folder))))
+    log = _log(spark, folder)
+    return g.apply_deletes(g.without_retries(g.message_events(log), log))
 
 
 def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +174,9 @@ def game_event_no_cache_text(spark: SparkSession, folder: str) -> DataFrame:
 def game_delete_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For every delete of a player's item, the action it cancelled, if any; producer retries don't count."""
     # Only events that take part, and the columns the audit reads, are stored.
-    events = g.item_events(g.message_events(g.without_retries(_log(spark, folder)))).drop("Accept", "User_Agent")
-    return g.delete_audit(g.stage_events(events))
+    log = _log(spark, folder)
+    events = g.item_events(g.message_events(log)).drop("Accept", "User_Agent")
+    return g.delete_audit(g.stage_events(g.without_retries(events, log)))
 
 
 def game_item_journeys(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,13 @@
 WITH r AS (
   SELECT topic, "partition", "offset" FROM (SELECT DISTINCT value, "timestamp", topic, "partition", "offset" FROM game_messages)
   WHERE value IS NOT NULL
-  QUALIFY "timestamp" - lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", topic, "partition", "offset") <= INTERVAL 5 SECOND
+  QUALIFY "timestamp" - lag("timestamp") OVER (PARTITION BY value ORDER BY "timestamp", topic, "partition", "offset") <= INTERVAL 2 SECOND
 ),
 m AS (
   SELECT topic, "partition", "offset", "timestamp" AS ts,
          CASE WHEN json_valid(v) AND json_type(CASE WHEN json_valid(v) THEN v END) = 'OBJECT' THEN v END AS doc
   FROM (SELECT try(decode(value)) AS v, topic, "partition", "offset", "timestamp" FROM game_messages
-        -- Without producer retries: the same text at most 5 seconds later.
+        -- Without producer retries: the same text at most 2 seconds later.
         ANTI JOIN r USING (topic, "partition", "offset"))
 ),
 e AS (

@@ -417,13 +417,13 @@ def message_events(log: DataFrame) -> DataFrame:
     )
 
 
-def without_retries(log: DataFrame, seconds: int = 5) -> DataFrame:
-    """``log`` without producer retries, so that a delete sent twice cancels one action, not two.
+def without_retries(events: DataFrame, log: DataFrame, seconds: int = 2) -> DataFrame:
+    """``events`` of :func:`message_events` without producer retries in ``log``, so that a delete sent twice cancels one action.
 
     A retry repeats the text of another message at most ``seconds`` after it
-    (a retry of a retry is one, too). Players repeat themselves much later.
+    (a retry of a retry is one, too). Players repeat themselves later than that.
     Messages are compared by a hash of their text, in slots of time: each one is
-    listed in its own slot and, as a possible original, in the next.
+    listed in its own slot and, as a possible original, in the next. So no text is shuffled.
     """
     place = ("topic", "partition", "offset")
     width = seconds * MICROS_PER_SECOND
@@ -437,7 +437,7 @@ def without_retries(log: DataFrame, seconds: int = 5) -> DataFrame:
     )
     before = F.lag("at").over(Window.partitionBy("text", "slot").orderBy("at", *place))
     retries = listed.withColumn("before", before).where((F.col("later") == 0) & (F.col("at") - F.col("before") <= width))
-    return log.join(retries.select(*place), [*place], "left_anti")
+    return events.join(retries.select(*place), [*place], "left_anti").select(events.columns)
 
 
 def stage_events(events: DataFrame) -> DataFrame:

@@ -35,12 +35,13 @@ def split_json_array_lines(spark: SparkSession, path: str, strict: bool = True)
     """One row per array element of every file under ``path``, each object on a line of its own: ``message`` string.
 
     Lines with only brackets, commas or blanks hold no element. Any other line
-    fails the job; with ``strict=False`` it is skipped instead.
+    fails the job; with ``strict=False`` it is skipped instead. Files whose objects
+    span lines need :func:`split_json_arrays`.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path).where(~F.col("value").rlike(r"^[\s\[\],]*$"))
     element = F.regexp_extract("value", ARRAY_LINE, 1)
     compact = F.get(F.from_json(F.concat(F.lit("["), element, F.lit("]")), "array<string>"), F.lit(0))
     message = F.when(is_one_object(element), compact)
     if strict:
-        message = F.coalesce(message, F.raise_error(F.concat(F.lit("not one object: "), F.left("value", F.lit(80)))))
+        message = F.coalesce(message, F.raise_error(F.concat(F.lit("not one object on a line (split_json_arrays reads other layouts): "), F.left("value", F.lit(80)))))
     return lines.select(message.alias("message")).where(F.col("message").isNotNull())

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from actimetry.plans.game_events import apply_deletes, mark_cancelled_actions, without_retries
+from actimetry.plans.game_events import apply_deletes, mark_cancelled_actions, message_events, without_retries
+from actimetry.schemas import ENVELOPE
 
 COLUMNS = (
     "topic string, partition int, offset bigint, event_time timestamp, Accept string, Host string, "
@@ -109,10 +110,22 @@ def test_delete_audit_names_the_cancelled_action(spark, chunks):
 
 def test_a_delete_sent_twice_is_one_delete(spark):
     # Made-up messages: (offset, seconds, text); offset 2 is stored twice.
-    rows = [(1, 0.0, "buy"), (2, 60.0, "delete"), (2, 60.0, "delete"), (3, 64.9, "delete"), (4, 69.9, "delete"), (5, 75.0, "delete"), (6, 76.0, "buy"), (7, 77.0, None), (8, 77.0, None)]
+    rows = [(1, 0.0, "buy"), (2, 60.0, "delete"), (2, 60.0, "delete"), (3, 61.9, "delete"), (4, 63.8, "delete"), (5, 66.0, "delete"), (6, 76.0, "buy"), (7, 77.0, None), (8, 77.0, None)]
     start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
     log = spark.createDataFrame(
         [("events", 0, o, start + dt.timedelta(seconds=s), None if v is None else v.encode()) for o, s, v in rows],
         "topic string, partition int, offset bigint, timestamp timestamp, value binary",
     )
-    assert sorted(r.offset for r in without_retries(log).collect()) == [1, 2, 2, 5, 6, 7, 8]
+    events = log.select("topic", "partition", "offset")
+    assert sorted(r.offset for r in without_retries(events, log).collect()) == [1, 2, 2, 5, 6, 7, 8]
+
+
+def test_repeated_actions_are_no_retries(spark):
+    # Made up: one purchase every four seconds, then a delete that is sent twice.
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    event = '{"Host": "p", "event_type": "%s", "item": "sword", "item_type": "wood"}'
+    times = [*((4 * i, "purchase") for i in range(10)), (60, "delete"), (61, "delete")]
+    rows = [(None, (event % kind).encode(), "events", 0, i, start + dt.timedelta(seconds=s), 0) for i, (s, kind) in enumerate(times)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    left = apply_deletes(without_retries(message_events(log), log))
+    assert sorted(r.offset for r in left.collect()) == list(range(9))
