@@ -155,7 +155,8 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``doc`` and ``twin``, which together name a document, and ``text`` (binary).
     """
     ranges = [*NAME, "first", "last"]
-    pieces = stored(texts.mapInPandas(_pieces(length), PIECE).withColumn("copies", F.lit(1)))
+    # Not stored: cutting texts again costs less than keeping all pieces on disk.
+    pieces = texts.mapInPandas(_pieces(length), PIECE).withColumn("copies", F.lit(1))
     found = []
     for strings in (*RANGES, None):
         rest = [F.first(c).alias(c) for c in pieces.columns if c not in ("core", "hull", "copies")]
