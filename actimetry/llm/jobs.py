@@ -110,7 +110,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is by its nearest labelled examples, none of them held out."""
     documents = _documents(spark, folder).select("doc_id", "text")
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    index = toxicity.fit(documents.where(~_held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    known = documents.where(~_held_out(F.col("doc_id")))
+    # Labels grow with the documents, so they are never broadcast.
+    index = toxicity.fit(known.join(labels.hint("merge"), "doc_id"), texts=known)
     return toxicity.score(documents, index).select(
         "doc_id",
         _held_out(F.col("doc_id")).alias("held_out"),

@@ -148,12 +148,17 @@ def term_weights(held: np.ndarray, labelled: np.ndarray, count: int, positive: i
     return np.log((count + 1) / (held + 0.5)) * (1 + BOOST * tied)
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", examples: int = 2_000) -> LabelledIndex | None:
+def fit(
+    labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label", examples: int = 2_000, texts: DataFrame | None = None
+) -> LabelledIndex | None:
     """An index of about ``examples`` labelled texts of each label, or all if there are fewer.
 
+    ``texts`` is a table with the same keys and texts, if ``labelled`` is a join whose
+    texts would otherwise be moved twice.
+
     They are drawn by a hash of the key, the same in every run; terms are
     counted over all labelled texts. Rows with a NULL text or label teach nothing;
-    without any others there is no index.
+    without any others there is no index. Rows with a NULL key are counted, but are no examples.
     """
     rows = labelled.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), (F.col(label) == 1).cast("int").alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isNotNull()
@@ -162,16 +167,20 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
     if not count:
         return None
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit("example"), "id"), 11) / F.lit(float(1 << 53))
-    sample = stored(rows.where(drawn * F.when(F.col("label") == 1, positive).otherwise(count - positive) < examples))
+    alike = F.when(F.col("label") == 1, positive).otherwise(count - positive)
+    # A few thousand keys, whatever the number of labelled texts.
+    chosen = rows.where(drawn * alike < examples).groupBy("id").agg(F.max("label").alias("label"))
+    source = (labelled if texts is None else texts).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    sample = stored(source.where(F.col("text").isNotNull()).join(F.broadcast(stored(chosen)), "id"))
     # Only terms of examples can match, so only those leave the cluster.
     counted = _distinct_terms(rows).groupBy("term").agg(F.count("*").alias("held"), F.sum("label").alias("labelled"))
     found = counted.join(_distinct_terms(sample).select("term").distinct(), "term").toPandas()
     names = {t.encode(): n for n, t in enumerate(found["term"])}
     idf = term_weights(found["held"].to_numpy(np.float64), found["labelled"].to_numpy(np.float64), count, positive)
-    texts = sample.toPandas()
-    counts = [Counter(names[w] for w in _terms(t) if w in names) for t in texts.pop("text")]
-    texts = texts.assign(term=[list(c) for c in counts], times=[list(c.values()) for c in counts]).fillna({"id": -1})
-    return LabelledIndex.build(names, idf, texts[texts["term"].map(len) > 0], positive / count)
+    held = sample.toPandas()
+    counts = [Counter(names[w] for w in _terms(t) if w in names) for t in held.pop("text")]
+    held = held.assign(term=[list(c) for c in counts], times=[list(c.values()) for c in counts])
+    return LabelledIndex.build(names, idf, held[held["term"].map(len) > 0], positive / count)
 
 
 def score(documents: DataFrame, index: LabelledIndex | None, text: str = "text", neighbours: int = 25) -> DataFrame:
