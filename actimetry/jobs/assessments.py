@@ -158,3 +158,12 @@ def exam_attempts_curated(spark: SparkSession, folder: str) -> DataFrame:
 def exam_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts delivered more than once and the longest time between two deliveries in a row."""
     return a.duplicate_deliveries(_log(spark, folder))
+
+
+def exam_attempts_inferred_land(spark: SparkSession, folder: str) -> DataFrame:
+    """Store whole attempts with every key that any message holds; returns them read back, as JSON text."""
+    # A session of its own leaves the caller's settings alone: keys may differ only in case, or repeat.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    exact.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return a.land_whole_attempts(_log(exact, folder), fresh_location(spark, "exam_attempts_whole"))

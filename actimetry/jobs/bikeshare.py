@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actimetry.plans import bikeshare as b
-from actimetry.plans import fleet
+from actimetry.plans import fleet, station_network
 from actimetry.sinks.locations import fresh_location
 from actimetry.sources.tables import BIKE_STATIONS, BIKE_TRIPS, STATION_STATUS, read_table
 
@@ -241,3 +241,14 @@ def trip_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     daily = fleet.store_daily_durations(_trips(spark, folder), fresh_location(spark, "daily_durations"))
     month = F.trunc("trip_date", "month")
     return fleet.duration_percentiles(daily.withColumn("month_start", month), "month_start")
+
+
+def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of traffic that flows through each station over chains of trips."""
+    return station_network.flow_shares(_trips(spark, folder))
+
+
+def station_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of stations within which most trips stay, at least as good as grouping by city."""
+    cities = _stations(spark, folder).select("station_id", F.col("landmark").alias("area"))
+    return station_network.communities(_trips(spark, folder), cities)

@@ -27,6 +27,7 @@ from actimetry.functions.jsonfns import (
 )
 from actimetry.functions.jsonpaths import paths_in_batches
 from actimetry.sources.json_inference import inferred_schema as inferred_json_schema
+from actimetry.sources.json_inference import read_whole_objects
 from actimetry.operators.ranking import rows_at_extreme
 from actimetry.operators.shares import percentage_expr
 from actimetry.schemas import ATTEMPT, prune_schema
@@ -390,3 +391,15 @@ def duplicate_deliveries(log: DataFrame) -> DataFrame:
         )
         .where("delivery_count > 1")
     )
+
+
+def land_whole_attempts(log: DataFrame, path: str) -> DataFrame:
+    """Store every attempt with the nested type found in the messages, as a new dataset at ``path``.
+
+    Keys that nobody foresaw become columns like all others; only keys whose value is null may be lost.
+    The session of ``log`` decides whether keys may differ only in case (``spark.sql.caseSensitive``) and
+    whether attempts with a repeated key are read, by its last value (``spark.sql.variant.allowDuplicateKeys``).
+    Returns ``partition, offset, attempt``, the last as JSON text, read back.
+    """
+    stored = write_new_parquet(read_whole_objects(log, "attempt", ("partition", "offset")), path)
+    return stored.select("partition", "offset", F.to_json("attempt").alias("attempt"))

@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from actimetry.functions.jsonfns import decoded_value, is_one_object, parse_json_objects
 
@@ -21,13 +22,19 @@ from actimetry.functions.jsonfns import decoded_value, is_one_object, parse_json
 TYPE_NAME = re.compile(r"`(?:[^`]|``)*`|(?<![^ <])(OBJECT|VOID)(?=[<,>]|$)")
 
 
-def inferred_schema(log: DataFrame) -> DataFrame:
-    """One row: ``schema``, the merged type of every message that is one JSON object."""
+def _objects(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and ``doc``, a variant, of every message that is one JSON object."""
     doc = F.try_parse_json(decoded_value())
-    objects = log.select(doc.alias("doc"), is_one_object(decoded_value()).alias("one_object")).where(
-        F.col("one_object") & F.schema_of_variant(F.col("doc")).startswith("OBJECT")
+    return (
+        log.select(*keep, doc.alias("doc"), is_one_object(decoded_value()).alias("one_object"))
+        .where(F.col("one_object") & F.schema_of_variant(F.col("doc")).startswith("OBJECT"))
+        .select(*keep, "doc")
     )
-    return objects.agg(F.schema_of_variant_agg("doc").alias("schema"))
+
+
+def inferred_schema(log: DataFrame) -> DataFrame:
+    """One row: ``schema``, the merged type of every message that is one JSON object."""
+    return _objects(log).agg(F.schema_of_variant_agg("doc").alias("schema"))
 
 
 def struct_ddl(variant_schema: str) -> str:
@@ -55,3 +62,25 @@ def read_json_inferred(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     if schema is None:
         raise ValueError(f"messages are not JSON objects: {row.schema}")
     return parse_json_objects(log, schema, keep)
+
+
+def _storable(kind: T.DataType) -> T.DataType:
+    """``kind`` with objects that never hold a key as empty maps, since Parquet has no struct without fields."""
+    if isinstance(kind, T.StructType):
+        if not kind.fields:
+            return T.MapType(T.StringType(), T.StringType())
+        return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in kind.fields])
+    return T.ArrayType(_storable(kind.elementType)) if isinstance(kind, T.ArrayType) else kind
+
+
+def read_whole_objects(log: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and the struct ``name`` of every message that is one JSON object, with each key found in any.
+
+    Unlike :func:`read_json_inferred` this keeps values of mixed types as they are (``VARIANT``), and a value that
+    doesn't fit its type is an error, never NULL. Whole numbers beyond 2^53 are rounded where
+    other messages hold a number with an exponent. Without any object, the struct is an empty map.
+    """
+    found = inferred_schema(log).first().schema or "VOID"
+    ddl = struct_ddl(found) if found.startswith("OBJECT") else "STRUCT<>"
+    kind = log.sparkSession.createDataFrame([], f"doc {ddl}").schema["doc"].dataType
+    return _objects(log, keep).select(*keep, F.col("doc").cast(_storable(kind)).alias(name))

@@ -17,6 +17,8 @@ STATION_STATUS = "station_status"
 EXAM_MESSAGES = "exam_messages"
 GAME_REQUESTS = "game_requests"
 GAME_MESSAGES = "game_messages"
+REVIEWED_PAGES = "reviewed_pages"
+DOMAIN_SUFFIXES = "domain_suffixes"
 
 
 def table_path(folder: str, name: str) -> str:
