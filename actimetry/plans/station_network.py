@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actimetry.sinks.locations import checkpointed
+
 #: Steps of the ride computed in one job; also how many are combined into the next guess.
 STEPS = 8
 
@@ -50,7 +52,7 @@ def flow_shares(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11
     moves = links.join(leaving, "source").select("source", "target", (F.col("trips") / F.col("leaving")).alias("chance"))
     stations = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
     # A row from each station to itself, without a chance, carries the earlier steps along.
-    moves = moves.union(stations.select("source", F.col("source"), F.lit(None).cast("double"))).checkpoint()
+    moves = checkpointed(moves.union(stations.select("source", F.col("source"), F.lit(None).cast("double"))))
     ranks = moves.where(F.col("chance").isNull()).select("source", F.array(F.lit(1.0)).alias("steps"))
     while True:
         for _ in range(STEPS):
@@ -64,7 +66,7 @@ def flow_shares(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-11
                 )
                 .select("source", F.concat("steps", F.array("next")).alias("steps"))
             )
-        ranks = ranks.checkpoint()
+        ranks = checkpointed(ranks)
         change = [F.get("steps", F.lit(i + 1)) - F.get("steps", F.lit(i)) for i in range(STEPS)]
         pairs = [(i, j) for i in range(STEPS) for j in range(i + 1)]
         *sums, moved, total = ranks.agg(
@@ -157,7 +159,7 @@ def _settled(groups: DataFrame, ties: DataFrame, doubled: int) -> DataFrame:
     while idle < 2:
         turn += 1
         step = _merged(groups, ties, doubled) if merging else _moved(groups, ties, doubled, turn)
-        step = step.checkpoint()
+        step = checkpointed(step)
         groups = step.drop("changed")
         if step.where("changed").isEmpty():
             idle, merging = idle + 1, not merging
@@ -179,9 +181,8 @@ def communities(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """
     links = _trips_between(trips).where(F.col("source") != F.col("target"))
     both = links.union(links.select("target", "source", "trips"))
-    ties = both.groupBy(F.col("source").alias("station_id"), F.col("target").alias("other_id")).agg(
-        F.sum("trips").alias("trips")
-    ).checkpoint()
+    pair = (F.col("source").alias("station_id"), F.col("target").alias("other_id"))
+    ties = checkpointed(both.groupBy(*pair).agg(F.sum("trips").alias("trips")))
     stations = ties.groupBy("station_id").agg(F.sum("trips").alias("weight"))
     doubled = stations.agg(F.sum("weight")).first()[0] or 0
     name = F.col("station_id").cast("string")
@@ -189,7 +190,7 @@ def communities(trips: DataFrame, areas: DataFrame) -> DataFrame:
     by_area = stations.join(known, "station_id", "left").select(
         "station_id", "weight", F.coalesce(F.concat(F.lit("area "), "area"), name).alias("label")
     )
-    groups = _settled(by_area.checkpoint(), ties, doubled)
+    groups = _settled(checkpointed(by_area), ties, doubled)
     named = groups.join(groups.groupBy("label").agg(F.min("station_id").alias("community")), "label")
     homes = named.select("station_id", "weight", "community")
     others = named.select(F.col("station_id").alias("other_id"), F.col("community").alias("other"))

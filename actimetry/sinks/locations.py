@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_FOLDER = "actimetry-output"
 
@@ -31,3 +31,11 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, for one output of one run."""
     return posixpath.join(shared_root(spark), OUTPUT_FOLDER, f"{name}-{uuid.uuid4().hex}")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in the shared folder, so that repeated steps keep a short plan and survive lost executors."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(rows.sparkSession))
+    return rows.checkpoint()
