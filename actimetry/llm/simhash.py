@@ -183,6 +183,20 @@ def links(distinct: DataFrame, distance: int, crowd: int = CROWD) -> DataFrame:
     return pairs.union(through)
 
 
+def _groups(marked: DataFrame, distance: int) -> DataFrame:
+    """The group (``of``, ``group``, ``component_id``) of every fingerprint of ``marked`` (``key``, ``fingerprint``)."""
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("first")))
+    roots = stored(connected(links(distinct, distance)))
+    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"))
+    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
+    grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").join(smallest, "root", "left")
+    return grouped.select(
+        F.col("fingerprint").alias("of"),
+        F.coalesce("root", "fingerprint").alias("group"),
+        F.when(F.col("root").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id"),
+    )
+
+
 def group_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -202,21 +216,31 @@ def group_near_duplicates(
             fingerprints(F.col(text), shingle_words).alias("fingerprint"),
         )
     )
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    roots = stored(connected(links(distinct, distance)))
-    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").join(smallest, "root", "left")
-    groups = grouped.select(
-        F.col("fingerprint").alias("of"),
-        F.coalesce("root", "fingerprint").alias("group"),
-        F.when(F.col("root").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id"),
-    )
+    groups = _groups(marked, distance)
     return marked.join(groups, F.col("fingerprint") == F.col("of")).select("row.*", "fingerprint", "group", "component_id")
 
 
 def keep_one(documents: DataFrame, shingle_words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest ``key`` of each group; among rows with that key, any one."""
-    grouped = group_near_duplicates(documents, shingle_words, distance, key, text)
-    first = grouped.where(F.col(key).eqNullSafe(F.col("component_id"))).dropDuplicates(["group"])
-    return first.select(documents.columns)
+    """The document with the smallest ``key`` of each group, with its own columns only.
+
+    NULL keys come last. Among rows with the same key a hash of the whole row decides, so reruns agree, and
+    of equal rows one stays. Groups are found on keys and fingerprints alone; the texts
+    move once, to meet the rows that stay.
+    """
+    others = [F.col(f"`{c}`") for c in documents.columns if c != text]
+    # A struct, since NULL keys are equal inside one.
+    place = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text), F.to_json(F.struct(*others))).alias("hash"))
+    marked = stored(
+        documents.select(
+            F.col(key).alias("key"), fingerprints(F.col(text), shingle_words).alias("fingerprint"), place.alias("place")
+        )
+    )
+    order = F.struct(F.col("key").isNull(), F.col("place"))
+    kept = (
+        marked.join(_groups(marked, distance), F.col("fingerprint") == F.col("of"))
+        .groupBy("group")
+        .agg(F.min_by("place", order).alias("place"))
+        .select("place")
+    )
+    rows = documents.select(place.alias("place"), F.struct("*").alias("row"))
+    return rows.join(kept, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
