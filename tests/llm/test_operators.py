@@ -395,3 +395,9 @@ def test_prose_of_other_languages_is_kept(spark):
     texts.append(" ".join(f"word{i}x" for i in range(100)))
     found = quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.kept for r in sorted(found)] == [True, True, False]
+
+
+def test_texts_without_characters_are_judged(spark):
+    rows = [(1, ""), (2, None), (3, " \n"), (4, " ".join(f"word{i}x" for i in range(20)))]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.n_words, r.base_failed, r.kept) for r in sorted(found)] == [(0, True, False)] * 3 + [(20, False, True)]
