@@ -88,6 +88,16 @@ def test_pipeline_corrects_a_wrong_language(spark):
     assert found == {i: lang for i, _, lang in rows[:80]} | {100: "de", 101: "en"}
 
 
+def test_a_filter_on_the_language_codes_no_text_twice(spark, capsys, monkeypatch):
+    monkeypatch.setattr(language_id, "TEXTS", 7)
+    rows = [(2 * i + n, prose(lang, 60, i), lang) for i in range(40) for n, lang in enumerate(WORDS)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = corpus_pipeline.known_language(spark, documents, "")
+    known.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.lang for r in known.collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_code_length_by_hand(spark):
     counts = language_id._counts(1)(iter([pd.DataFrame({"lang": ["x"], "text": ["abab"]})]))
     model = language_id._build(next(counts), 1, 1)
