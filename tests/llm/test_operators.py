@@ -359,6 +359,28 @@ def test_nearest_examples_are_exact(spark):
         assert cosines == pytest.approx(sorted(every @ vector(query), reverse=True)[:10])
 
 
+def test_texts_compared_together_find_what_each_finds_alone():
+    draw = random.Random(5)
+    # Two terms in many examples, and 200 in few.
+    texts = [[*draw.choices(range(2), k=3), *draw.choices(range(2, 202), k=4)] for _ in range(300)]
+    idf = np.linspace(1, 2, 202)
+    held = [(i, i % 2, *zip(*Counter(t).items(), strict=True)) for i, t in enumerate(texts)]
+    known = {f"t{n}".encode(): n for n in range(202)}
+    index = toxicity.LabelledIndex.build(known, idf, pd.DataFrame(held, columns=["id", "label", "term", "times"]), 0.5)
+    every = np.array([np.bincount(t, minlength=202) * idf for t in texts])
+    every /= np.linalg.norm(every, axis=1)[:, None]
+
+    some = [*range(0, 300, 10)]
+    together = index.nearest_to_each([Counter(texts[i]) for i in some] + [Counter()], 10)
+    assert len(together.pop()[0]) == 0
+    for i, (numbers, cosines) in zip(some, together, strict=True):
+        assert cosines == pytest.approx(sorted(every @ every[i], reverse=True)[:10])
+        assert cosines == pytest.approx((every @ every[i])[index.ids[numbers]])
+        alone = index.nearest(Counter(texts[i]), 10)
+        assert (alone[0] == numbers).all() and (alone[1] == cosines).all()
+    assert [s for s, _ in index.score(["", "unknown", "t0 t5"], 3)][:2] == [0.5, 0.5]
+
+
 def test_a_copy_finds_its_example_whatever_its_words(spark):
     # Every third text is toxic by an insult of its own (made up), so no term is tied to the label.
     rows = [(i, f"{prose('en', 30, i)} insult{i}", int(i % 3 == 0)) for i in range(300)]
