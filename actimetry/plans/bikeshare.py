station_outages: every snapshot is shuffled once

Symptom: Finding outages over 2.6 million snapshots (0.02 GB of Parquet) shuffled 146 MB, seven times what it reads.
Evidence: Snapshots were doubled, one row for empty and one for full, then shuffled by station and time to merge equal times, and all of them again by station and day to build runs.
Fix: Whole snapshots are shuffled once by station and day. Splitting by kind, merging equal times and building the day's runs all happen there. The number of partitions comes from a row count, which reads only the Parquet footers, so that tasks don't grow with the table.
Effect: at 1 GB of input CPU 534 -> 416 s, shuffle 1.55 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 604 -> 176 MB; at 6 GB of input CPU 2330 -> 1229 s, shuffle 5.81 -> 1.74 GB, spill 2.19 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 1342 -> 872 MB; with hot keys, at 1 GB of input CPU 628 -> 380 s, shuffle 1.55 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 604 -> 176 MB.

@@ -48,7 +48,7 @@ from actimetry.operators.histogram import equal_width_histogram
 from actimetry.operators.neighbours import nearest
 from actimetry.operators.ranking import rows_at_extreme, top_k, top_k_per_group
 from actimetry.operators.runs import merge_successive
-from actimetry.operators.scans import keyed_last_before
+from actimetry.operators.scans import chunk_count, keyed_last_before
 from actimetry.operators.shares import percentage_expr
 from actimetry.sinks.datasets import export_csv, write_new_parquet
 from actimetry.sinks.locations import fresh_location
@@ -535,18 +535,24 @@ def station_outages(status: DataFrame) -> DataFrame:
     outage if any of them is. NULL counts say nothing. Runs are built within
     each day first, so a station that reports often is spread over tasks.
     """
-    kinds = F.array(
-        F.struct(F.lit("empty").alias("kind"), (F.col("bikes_available") == 0).alias("out")),
-        F.struct(F.lit("full").alias("kind"), (F.col("docks_available") == 0).alias("out")),
-    )
+    key = ["station_id", "kind"]
+    # A station's day meets once, before its rows are split by kind; runs within the day are built where it lies.
+    by_day = status.select(
+        "station_id",
+        F.col("time").alias("first"),
+        utc_day_number("time").alias("day"),
+        (F.col("bikes_available") == 0).alias("empty"),
+        (F.col("docks_available") == 0).alias("full"),
+    ).repartition(chunk_count(status), "station_id", "day")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("out")) for kind in ("empty", "full")])
+    in_order = Window.partitionBy(*key, "day").orderBy("first")
     observations = (
-        status.select("station_id", "time", F.inline(kinds))
+        by_day.select("station_id", "day", "first", F.col("first").alias("last"), F.inline(kinds))
         .where(F.col("out").isNotNull())
-        .groupBy("station_id", "kind", F.col("time").alias("first"))
-        .agg(F.max("out").alias("out"))
-        .select("*", F.col("first").alias("last"), utc_day_number("first").alias("day"), F.lit(1).alias("n"))
+        # Rows of one time share an answer, and only the first of them counts.
+        .withColumn("out", F.max("out").over(in_order.rangeBetween(Window.currentRow, Window.currentRow)))
+        .withColumn("n", (F.row_number().over(in_order) == F.rank().over(in_order)).cast("int"))
     )
-    key = ["station_id", "kind"]
     runs = observations
     for keys in ([*key, "day"], key):
         runs = merge_successive(runs, keys, lambda before: before("out") == F.col("out"), ["n"], ["out"])

@@ -153,6 +153,31 @@ def test_outages_end_with_the_next_observation(spark):
     assert ends == [(2, False), (1, True)]
 
 
+def test_outages_with_repeated_and_odd_rows(spark):
+    draw = random.Random(3)
+    counts = (0, 0, 1, 4, None)
+    rows = [(draw.choice((1, 2, None)), draw.choice(counts), draw.choice(counts), t(draw.randint(3, 6), draw.randrange(24))) for _ in range(400)]
+    rows += rows[::3]
+    expected = Counter()
+    for column, kind in ((1, "empty"), (2, "full")):
+        for station in (1, 2, None):
+            seen = {}
+            for row in rows:
+                if row[0] == station and row[column] is not None:
+                    seen[row[3]] = seen.get(row[3], False) or row[column] == 0
+            times = sorted(seen)
+            for out, run in itertools.groupby(times, seen.get):
+                run = list(run)
+                after = times.index(run[-1]) + 1
+                if out:
+                    expected[station, kind, run[0], times[after] if after < len(times) else None, len(run)] += 1
+    rows += [(9, 0, None, None), (9, 0, None, None)]  # without a time, both are one observation
+    expected[9, "empty", None, None, 1] += 1
+    found = b.station_outages(spark.createDataFrame(rows, STATUS)).collect()
+    aware = lambda time: time and time.astimezone(UTC)
+    assert Counter((r.station_id, r.kind, aware(r.outage_start), aware(r.outage_end), r.observation_count) for r in found) == expected
+
+
 def test_forecast_ignores_the_days_it_predicts(spark):
     # Station 1 starts two trips on Monday the 3rd at 9; the last day of the table is four weeks later.
     early = [trip(i, t(3, 9), t(3, 10)) for i in (1, 2)]

@@ -46,6 +46,13 @@ def test_dimension_join_sees_aggregated_trips(spark, sf_small):
     assert "TakeOrderedAndProject" in text
 
 
+def test_outages_move_every_snapshot_once(spark, sf_small):
+    tree = plan(bikeshare.station_outages(spark, sf_small)).split("\n\n")[0]
+    # Snapshots meet by station and day; after that only the runs of each day move.
+    assert tree.count("Exchange") == 2
+    assert tree.rindex("Generate") < tree.rindex("Exchange")
+
+
 def test_rankings_do_not_sort_everything(spark, sf_small):
     for name in ("peak_station_demand", "top_roundtrip_stations", "weekday_peak_hours"):
         text = plan(getattr(bikeshare, name)(spark, sf_small))
