@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -391,6 +392,34 @@ def test_a_copy_finds_its_example_whatever_its_words(spark):
         assert index.ids[numbers[0]] == i and cosines[0] == pytest.approx(1)
 
 
+def test_terms_are_told_by_columns_as_one_by_one():
+    texts = [
+        "".join(map(chr, range(1, 256))), "É é İ ß straße\u2003x\u00a0y\x1cz", "b,a;B  a\t\r\n\x0b\x0cC", "", " . ", None, "unknown words", "a"
+    ]
+    names = sorted({w for text in texts[:5] for w in toxicity._terms(text)} | {b"d"})
+    found = toxicity._known_terms(pa.array(texts, pa.string()), pa.array([n.decode() for n in names], pa.string()))
+    assert found.to_pylist() == [sorted({names.index(w) for w in toxicity._terms(text or "") if w in names}) for text in texts]
+    assert toxicity._known_terms(pa.array([], pa.string()), pa.array([], pa.string())).to_pylist() == []
+
+
+def test_labels_meet_terms_instead_of_texts(spark):
+    rows = [(i % 90 if i % 7 else None, prose("en", 12, i) if i % 11 else None) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, None if i % 13 == 0 else i % 3 % 2) for i in range(0, 200, 2)], "doc_id long, label int")
+    labelled = documents.join(labels, "doc_id")
+    whole = toxicity.fit(labelled)
+    # Only whether a text is there is read from the join.
+    bare = labelled.withColumn("text", F.when(F.col("text").isNotNull(), ""))
+    apart = toxicity.fit(bare, texts=documents)
+
+    def content(index):
+        weights = {w: sorted(zip(index.ids[index.example[a:b]], index.weight[a:b], strict=True)) for w, n in index.terms.items() for a, b in [index.first[n : n + 2]]}
+        return index.share, sorted(zip(index.ids, index.labels, strict=True)), {w: index.idf[n] for w, n in index.terms.items()}, weights
+
+    assert content(apart) == content(whole)
+    assert len(whole.ids) > len(set(whole.ids)) > 20
+
+
 def test_toxic_texts_by_their_words(spark):
     rows = [(i, prose("en", 40, i) + (" Grumblefrog!" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, label int")
