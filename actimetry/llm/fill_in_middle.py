op12_word_select: restoring a text searches it once instead of three times

Symptom: Rearranging texts and restoring them took 133 task seconds a GB, 111 of them JVM CPU.
Evidence: The plan split every output by the same regular expression three times, since Spark doesn't share work inside the branches of a case.
Fix: Each form is put back by one regexp_replace that finds its three parts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 294 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1595 -> 798 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 208 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -133,8 +133,11 @@ def transform(
 
 def restore(output: Column, form: Column) -> Column:
     """The text that :func:`transform` turned into ``output``."""
-    parts = F.split(output, "|".join(MARKERS.values()), -1)
-    first, second, third = (F.get(parts, F.lit(i)) for i in (1, 2, 3))
-    return F.when(form == "plain", output).when(form == "spm", F.concat(second, third, first)).otherwise(
-        F.concat(first, third, second)
+    def text(*names: str) -> Column:
+        # The form's parts in their order, put back as prefix, middle and suffix: one search for each text.
+        pattern = "".join(f"{MARKERS[name]}(.*)" for name in names)
+        return F.regexp_replace(output, f"(?s)^{pattern}$", "".join(f"${names.index(name) + 1}" for name in ("prefix", "middle", "suffix")))
+
+    return F.when(form == "plain", output).when(form == "spm", text("suffix", "prefix", "middle")).otherwise(
+        text("prefix", "suffix", "middle")
     )

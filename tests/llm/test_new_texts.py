@@ -127,6 +127,16 @@ def test_texts_are_rearranged_and_restored(spark):
     assert {r.form for r in fill_in_middle.transform(rows, rate=0).select("form").distinct().collect()} == {"plain"}
 
 
+def test_restoring_searches_each_text_once(spark, capsys):
+    # Functions inside a case are evaluated as often as they are written there.
+    rows = spark.createDataFrame([("<S>c\n<P>a\n<M>b\n\n", "spm"), ("<P><S><M>", "psm"), ("<P>a$1\\<S>\r\n<M>ü", "psm"), ("<M>x", "plain"), (None, "psm")], "output string, form string")
+    back = rows.select(fill_in_middle.restore(F.col("output"), F.col("form")).alias("text"))
+    assert [r.text for r in back.collect()] == ["a\nb\n\nc\n", "", "a$1\\ü\r\n", "<M>x", None]
+    back.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[0].split("== Analyzed Logical Plan ==")[1]
+    assert plan.count("regexp_replace(") == 2 and "split(" not in plan
+
+
 def best_negatives(rows):
     def usable(row):
         return row[1] is not None and row[2] is not None and all(x is not None and math.isfinite(x) for x in row[2])
